@@ -139,3 +139,173 @@ def ports_per_host_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_support_by_transport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 100-port bucket, active records with TCP and with UDP services."""
     return PO.bucket_support_by_transport(spark, PO.with_port_features(flat_hosts(spark, data_dir)))
+
+
+# Reference SQL for the scan-line jobs. ``_PARSED_SQL`` classifies each line and
+# ``_FLAT_SQL`` flattens the loaded ones; the feature CTE derives the per-record
+# port features.
+_PARSED_SQL = """
+WITH p AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN CAST(line AS JSON) END AS j
+  FROM scan_lines),
+s AS (
+  SELECT *, CASE WHEN j IS NULL THEN 'malformed'
+                 WHEN json_type(j, '$.host_identifier.ipv4') = 'VARCHAR'
+                      AND json_extract_string(j, '$.host_identifier.ipv4') <> '' THEN 'loaded'
+                 ELSE 'no_ip' END AS status
+  FROM p)"""
+
+_FLAT_SQL = _PARSED_SQL + """,
+flat AS (
+  SELECT file_name, line_no, json_extract_string(j, '$.host_identifier.ipv4') AS ip,
+    CASE WHEN json_type(j, '$.ports_list') = 'ARRAY' THEN list_filter(
+      [TRY_CAST(json_extract_string(x, '$') AS INTEGER) FOR x IN CAST(json_extract(j, '$.ports_list') AS JSON[])
+       IF json_type(x) = 'VARCHAR' AND regexp_full_match(json_extract_string(x, '$'), '[0-9]+')],
+      lambda p: p IS NOT NULL) ELSE [] END AS ports,
+    CASE WHEN json_type(j, '$.services') = 'ARRAY' THEN
+      [json_extract_string(x, '$.transport') FOR x IN CAST(json_extract(j, '$.services') AS JSON[])
+       IF json_type(x) = 'OBJECT'] ELSE [] END AS transports,
+    CASE WHEN json_type(j, '$.services') = 'ARRAY' THEN
+      [json_extract_string(x, '$.service_name') FOR x IN CAST(json_extract(j, '$.services') AS JSON[])
+       IF json_type(x) = 'OBJECT'] ELSE [] END AS service_names,
+    json_extract_string(j, '$.whois.organization.name') AS org_name,
+    CASE WHEN json_type(j, '$.autonomous_system.asn') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract_string(j, '$.autonomous_system.asn') AS BIGINT)
+         WHEN json_type(j, '$.autonomous_system.asn') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(j, '$.autonomous_system.asn'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(j, '$.autonomous_system.asn') AS BIGINT) END AS asn,
+    json_extract_string(j, '$.location.country_code') AS country_code,
+    json_extract_string(j, '$.location.province') AS province,
+    CASE WHEN json_type(j, '$.dns.reverse_dns.names') = 'ARRAY'
+              AND json_array_length(j, '$.dns.reverse_dns.names') > 0 THEN 1 ELSE 0 END AS has_reverse_dns
+  FROM s WHERE status = 'loaded')"""
+
+_FEATURES_SQL = _FLAT_SQL + """,
+fs AS (
+  SELECT *, list_sort(list_distinct(list_filter(ports, lambda p: p BETWEEN 1 AND 65535))) AS port_set FROM flat),
+res AS (
+  SELECT file_name, line_no, sum(c * log2(c)) AS sc, sum(c) AS n FROM (
+    SELECT file_name, line_no, p % 1000 AS r, count(*) AS c
+    FROM (SELECT file_name, line_no, unnest(port_set) AS p FROM fs) GROUP BY ALL) GROUP BY ALL),
+feat AS (
+  SELECT fs.*, CAST(len(port_set) AS INTEGER) AS num_ports_active,
+    CASE WHEN res.n > 0 THEN greatest(0.0, log2(res.n) - res.sc / res.n) ELSE 0.0 END AS port_entropy,
+    list_sort(list_distinct([p // 100 FOR p IN port_set])) AS buckets,
+    CASE WHEN len(transports) = 0 THEN 0.0
+         ELSE CAST(len(list_filter(transports, lambda t: t = 'UDP')) AS DOUBLE) / len(transports) END AS udp_ratio,
+    CAST(len(list_distinct(service_names))
+         + CASE WHEN len(list_filter(service_names, lambda x: x IS NULL)) > 0 THEN 1 ELSE 0 END AS INTEGER) AS unique_services,
+    CAST(len(list_filter(service_names, lambda x: x = 'SVR')) AS INTEGER) AS num_svr
+  FROM fs LEFT JOIN res USING (file_name, line_no))"""
+
+SCAN_INGEST_SQL = _FLAT_SQL + "\nSELECT * FROM flat\n"
+
+SCAN_INGEST_AUDIT_SQL = _PARSED_SQL + """
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'loaded') AS loaded,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE status = 'no_ip') AS no_ip
+FROM s GROUP BY file_name
+"""
+
+SCAN_LINE_QUARANTINE_SQL = _PARSED_SQL + """
+SELECT file_name, line_no, status AS reason, line FROM s WHERE status <> 'loaded'
+"""
+
+HOST_PORT_FEATURES_SQL = _FEATURES_SQL + """
+SELECT file_name, line_no, port_set, num_ports_active, port_entropy, buckets, udp_ratio, unique_services, num_svr
+FROM feat
+"""
+
+HOSTS_WITH_UDP_SQL = _FLAT_SQL + """
+SELECT file_name, line_no, ip FROM flat WHERE list_contains(transports, 'UDP')
+"""
+
+HOST_CATEGORY_CODES_SQL = _FLAT_SQL + """,
+o AS (SELECT DISTINCT org_name AS v FROM flat WHERE org_name IS NOT NULL),
+c AS (SELECT DISTINCT country_code AS v FROM flat WHERE country_code IS NOT NULL),
+pr AS (SELECT DISTINCT province AS v FROM flat WHERE province IS NOT NULL)
+SELECT file_name, line_no,
+  CAST(CASE WHEN org_name IS NULL THEN -1 ELSE (SELECT count(*) FROM o WHERE o.v COLLATE "C" < flat.org_name COLLATE "C") END AS INTEGER) AS org_code,
+  CAST(CASE WHEN country_code IS NULL THEN -1 ELSE (SELECT count(*) FROM c WHERE c.v COLLATE "C" < flat.country_code COLLATE "C") END AS INTEGER) AS country_code_code,
+  CAST(CASE WHEN province IS NULL THEN -1 ELSE (SELECT count(*) FROM pr WHERE pr.v COLLATE "C" < flat.province COLLATE "C") END AS INTEGER) AS province_code
+FROM flat
+"""
+
+PORT_TOTALS_SQL = _FEATURES_SQL + """
+SELECT p AS port, count(*) AS host_count FROM (SELECT unnest(port_set) AS p FROM feat) GROUP BY p
+"""
+
+PORT_CLASS_SHARE_SQL = _FEATURES_SQL + """,
+t AS (SELECT CASE WHEN p <= 1023 THEN 'System' WHEN p <= 49151 THEN 'User' ELSE 'Dynamic/Private' END AS port_class,
+             count(*) AS n FROM (SELECT unnest(port_set) AS p FROM feat) GROUP BY 1),
+k AS (SELECT * FROM (VALUES ('System'), ('User'), ('Dynamic/Private')) v(port_class))
+SELECT port_class, CAST(coalesce(n, 0) AS BIGINT) AS host_port_count,
+       100.0 * coalesce(n, 0) / nullif((SELECT sum(n) FROM t), 0) AS percentage
+FROM k LEFT JOIN t USING (port_class)
+"""
+
+PROTOCOL_BY_PORT_RANGE_SQL = _FLAT_SQL + """,
+pairs AS (
+  SELECT ports[i] AS port, transports[i] AS transport
+  FROM (SELECT ports, transports, unnest(range(1, least(len(ports), len(transports)) + 1)) AS i FROM flat)),
+c AS (SELECT port // 1000 AS r, count(*) FILTER (WHERE transport = 'TCP') AS tcp,
+             count(*) FILTER (WHERE transport = 'UDP') AS udp
+      FROM pairs WHERE port >= 0 AND port < 66000 GROUP BY 1),
+g AS (SELECT range AS r FROM range(66))
+SELECT CAST(g.r * 1000 AS VARCHAR) || '-' || CAST(g.r * 1000 + 999 AS VARCHAR) AS port_range,
+       CAST(g.r * 1000 AS INTEGER) AS range_start,
+       CAST(coalesce(tcp, 0) AS BIGINT) AS tcp, CAST(coalesce(udp, 0) AS BIGINT) AS udp
+FROM g LEFT JOIN c USING (r)
+"""
+
+_RATIOS_SQL = _FLAT_SQL + """,
+e AS (SELECT file_name, line_no, len(ports) AS n_ports, unnest(service_names) AS service_name
+      FROM flat WHERE len(ports) > 0),
+per AS (SELECT file_name, line_no, service_name, n_ports, count(*) AS occ FROM e
+        WHERE service_name IS NOT NULL GROUP BY ALL),
+top AS (SELECT service_name FROM per GROUP BY service_name
+        ORDER BY count(*) DESC, service_name COLLATE "C" LIMIT 50),
+ratios AS (SELECT file_name, line_no, service_name, CAST(occ AS DOUBLE) / n_ports AS ratio
+           FROM per WHERE service_name IN (SELECT service_name FROM top))"""
+
+SERVICE_PORT_RATIOS_SQL = _RATIOS_SQL + "\nSELECT * FROM ratios\n"
+
+SERVICE_RATIO_BOX_STATS_SQL = _RATIOS_SQL + """,
+q AS (SELECT service_name, count(*) AS n, quantile_cont(ratio, 0.25) AS q1, quantile_cont(ratio, 0.5) AS median,
+             quantile_cont(ratio, 0.75) AS q3 FROM ratios GROUP BY service_name),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.service_name, n, q1, median, q3,
+       min(ratio) FILTER (WHERE ratio >= lo) AS whisker_low,
+       max(ratio) FILTER (WHERE ratio <= hi) AS whisker_high,
+       count(*) FILTER (WHERE ratio < lo OR ratio > hi) AS outliers
+FROM f JOIN ratios USING (service_name) GROUP BY f.service_name, n, q1, median, q3
+"""
+
+PORTS_PER_HOST_STATS_SQL = _FEATURES_SQL + """
+SELECT count(*) AS records, count(DISTINCT ip) AS distinct_ips,
+       avg(CAST(num_ports_active AS DOUBLE)) AS mean_ports, stddev_samp(num_ports_active) AS stddev_ports,
+       min(num_ports_active) AS min_ports, max(num_ports_active) AS max_ports
+FROM feat
+"""
+
+PORTS_PER_HOST_HISTOGRAM_SQL = _FEATURES_SQL + """,
+m AS (SELECT log10(max(num_ports_active) + 1.0) / 99 AS step FROM feat),
+edges AS (SELECT b AS bin, pow(10.0, (b - 1) * step) AS lower, pow(10.0, b * step) AS upper
+          FROM m, (SELECT range AS b FROM range(1, 100)))
+SELECT CAST(bin AS INTEGER) AS bin, lower, upper,
+       CAST((SELECT count(*) FROM feat WHERE num_ports_active > 0
+             AND num_ports_active >= lower AND num_ports_active < upper) AS BIGINT) AS host_count
+FROM edges
+"""
+
+BUCKET_SUPPORT_BY_TRANSPORT_SQL = _FEATURES_SQL + """,
+a AS (SELECT unnest(buckets) AS bucket, list_contains(transports, 'TCP') AS tcp,
+             list_contains(transports, 'UDP') AS udp FROM feat),
+c AS (SELECT bucket, count(*) FILTER (WHERE tcp) AS tcp_hosts, count(*) FILTER (WHERE udp) AS udp_hosts
+      FROM a GROUP BY bucket)
+SELECT CAST(g.range AS INTEGER) AS bucket, CAST(coalesce(tcp_hosts, 0) AS BIGINT) AS tcp_hosts,
+       CAST(coalesce(udp_hosts, 0) AS BIGINT) AS udp_hosts
+FROM range(656) g LEFT JOIN c ON c.bucket = g.range
+"""
