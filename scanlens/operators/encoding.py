@@ -65,15 +65,23 @@ def ordered_ranks(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
             .drop("_mid", "_part", "_local", "_offset", "_global", "_first"))
 
 
-def category_codes(df: DataFrame, key_cols: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """Replace each column in ``columns`` (source -> output name) by its 0-based
-    code-point-order rank among the column's distinct non-null values; null -> -1."""
-    out = df.select(*key_cols, *columns.keys())
+def with_category_codes(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add, for each source column in ``columns`` (source -> output name), its
+    0-based code-point-order rank among the column's distinct non-null values;
+    null gives -1. The value -> code tables are joined on the value (their size
+    is the vocabulary; adaptive execution broadcasts them when small)."""
+    out = df
     for src, name in columns.items():
         values = df.where(F.col(src).isNotNull()).select(src).distinct()
-        codes = ordered_ranks(values, [src]).select(src, F.col("_rank").cast("int").alias(name))
-        out = out.join(codes, src, "left")
-    return out.select(*key_cols, *[F.coalesce(F.col(n), F.lit(-1)).alias(n) for n in columns.values()])
+        codes = ordered_ranks(values, [src]).select(F.col(src).alias("_v"), F.col("_rank").cast("int").alias(name))
+        out = (out.join(codes, out[src] == codes["_v"], "left").drop("_v")
+               .withColumn(name, F.coalesce(F.col(name), F.lit(-1))))
+    return out
+
+
+def category_codes(df: DataFrame, key_cols: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Key columns plus the code of each column in ``columns`` (see ``with_category_codes``)."""
+    return with_category_codes(df, columns).select(*key_cols, *columns.values())
 
 
 def field_values(obs: DataFrame, fields: Mapping[str, str] = DICTIONARY_FIELDS) -> DataFrame:
