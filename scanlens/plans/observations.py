@@ -237,3 +237,23 @@ def approx_ratio_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct-port estimate per scan-week host."""
     return P.approx_distinct_ports(observations(spark, data_dir))
+
+
+def observation_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Load the observations into the date-partitioned store, then rerun the same
+    load (which replaces the written days instead of appending), and return the
+    stored table."""
+    from scanlens.session import work_path
+    from scanlens.sources.store import read_observations, write_observations
+    path = store_path or work_path(spark, "observation_store")
+    obs = observations(spark, data_dir)
+    write_observations(obs, path)
+    write_observations(obs, path)
+    return read_observations(spark, path)
+
+
+OBSERVATION_STORE_SQL = """
+SELECT host_ip, port, service, transport, scan_date, observed_at, os_name, organization_name, whois_network, asn,
+       country_code
+FROM service_observations
+"""
