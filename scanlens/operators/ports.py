@@ -6,9 +6,7 @@ keyed by (file_name, line_no); a repeated line is a separate record.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlens.functions.ports import (
@@ -54,13 +52,17 @@ def port_totals(features: DataFrame) -> DataFrame:
 
 
 def port_class_share(spark: SparkSession, totals: DataFrame) -> DataFrame:
-    """Record-port pairs per port class and their percentage; all three classes appear."""
+    """Record-port pairs per port class and their percentage; all three classes appear.
+
+    The percentage divides by the sum over the three class rows (a window over
+    a three-row table).
+    """
     classes = spark.createDataFrame([("System",), ("User",), ("Dynamic/Private",)], "port_class string")
     sums = (totals.groupBy(port_class(F.col("port")).alias("port_class"))
             .agg(F.sum("host_count").alias("host_port_count")))
     filled = classes.join(F.broadcast(sums), "port_class", "left").select(
         "port_class", F.coalesce(F.col("host_port_count"), F.lit(0)).cast("long").alias("host_port_count"))
-    total = sums.select(F.sum("host_port_count")).scalar()
+    total = F.sum("host_port_count").over(Window.partitionBy())
     return filled.select(
         "port_class", "host_port_count",
         F.try_divide(F.lit(100.0) * F.col("host_port_count").cast("double"), total.cast("double")).alias("percentage"))
@@ -144,29 +146,36 @@ def ports_per_host_stats(records: DataFrame) -> DataFrame:
 def ports_per_host_histogram(spark: SparkSession, features: DataFrame, bins: int = 99) -> DataFrame:
     """Record counts over ``bins`` log-spaced bins from 1 to the largest port count + 1.
 
-    Edge ``i`` is ``10 ** (i * log10(m + 1) / bins)``; the maximum ``m`` is a
-    one-row aggregate used as a scalar subquery, and each record finds its bin
-    by comparing with the two edges around its log position, so a count that
-    lands exactly on an edge goes to the upper bin.
+    Edge ``i`` is ``10 ** (i * log10(m + 1) / bins)``. The records are read once
+    and reduced to a count per distinct port count (at most 65,536 rows); the
+    maximum, the bin of each count and the zero-filled grid of bins are all
+    computed on that small table. A count that lands exactly on an edge goes to
+    the upper bin.
     """
-    m = features.select(F.max("num_ports_active")).scalar()
-    step = F.log10(m.cast("double") + F.lit(1.0)) / F.lit(float(bins))
+    del spark
+    n = F.col("num_ports_active")
+    by_n = (features.where(n > 0).groupBy(n.alias("n")).agg(F.count(F.lit(1)).alias("records"))
+            .checkpoint(eager=True))
+
+    def step_of(m: Column) -> Column:
+        return F.log10(m.cast("double") + F.lit(1.0)) / F.lit(float(bins))
 
-    def edge(i):
+    def edge(i: Column, step: Column) -> Column:
         return F.pow(F.lit(10.0), i.cast("double") * step)
 
-    n = F.col("num_ports_active").cast("double")
-    guess = F.floor(F.try_divide(F.log10(n), step)).cast("int") + 1
-    # Correct the float estimate against the exact edge expressions.
-    b = (F.when(n < edge(guess - 1), guess - 1)
-         .when(n >= edge(guess), guess + 1)
+    top = by_n.agg(F.max("n").alias("m")).select(step_of(F.col("m")).alias("step"))
+    grid = top.select("step", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    with_step = by_n.withColumn("step", step_of(F.max("n").over(Window.partitionBy())))
+    x = F.col("n").cast("double")
+    guess = F.floor(F.try_divide(F.log10(x), F.col("step"))).cast("int") + 1
+    b = (F.when(x < edge(guess - 1, F.col("step")), guess - 1)
+         .when(x >= edge(guess, F.col("step")), guess + 1)
          .otherwise(guess))
-    counts = (features.where(F.col("num_ports_active") > 0)
-              .select(b.alias("bin")).where(F.col("bin").between(1, bins))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("host_count")))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return grid.join(F.broadcast(counts), "bin", "left").select(
-        "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"),
+    counts = (with_step.select(b.alias("bin"), "records").where(F.col("bin").between(1, bins))
+              .groupBy("bin").agg(F.sum("records").alias("host_count")))
+    return grid.join(counts, "bin", "left").select(
+        F.col("bin").cast("int").alias("bin"), edge(F.col("bin") - 1, F.col("step")).alias("lower"),
+        edge(F.col("bin"), F.col("step")).alias("upper"),
         F.coalesce("host_count", F.lit(0)).cast("long").alias("host_count"))
 
 
