@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from scanlens.operators import ports as PO
 from scanlens.operators.splits import exact_split, hash_rank
-from scanlens.session import work_path
+from scanlens.session import materialize, work_path
 from scanlens.sources import scan_lines as SL
-from scanlens.sources.tables import SCHEMAS, read_table
+from scanlens.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return read_table(spark, data_dir, "scan_lines")
+    return spread(read_table(spark, data_dir, "scan_lines"))
 
 
 def flat_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def hosts_with_udp(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code-point-order codes of organisation, country code and province per record."""
     from scanlens.operators.encoding import category_codes
-    flat = flat_hosts(spark, data_dir)
+    flat = materialize(flat_hosts(spark, data_dir).select("file_name", "line_no", "org_name", "country_code",
+                                                          "province"))
     return category_codes(flat, ["file_name", "line_no"],
                           {"org_name": "org_code", "country_code": "country_code_code", "province": "province_code"})
 

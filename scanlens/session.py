@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one run of one job, below the checkpoint root."""
     return "/".join([checkpoint_root(spark), "scanlens", *parts, uuid.uuid4().hex])
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several jobs (for example parsed
+    scan lines feeding both a co-occurrence model and a feature table), so the
+    expensive upstream work runs once and lineage stays short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
