@@ -57,5 +57,5 @@ def test_save_and_load_keep_predictions(spark, table):
 def test_tree_count_mapping():
     assert M.trees_for_iterations(None) == 30
     assert M.trees_for_iterations(50) == 10
-    assert M.trees_for_iterations(657) == 65
-    assert M.trees_for_iterations(10000) == 100
+    assert M.trees_for_iterations(357) == 35
+    assert M.trees_for_iterations(10000) == 50
