@@ -173,3 +173,30 @@ def test_scan_prunes_columns_and_pushes_the_window(spark, sf):
     assert "PushedFilters: [IsNotNull(scan_date), GreaterThanOrEqual(scan_date" in plan
     read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "organization_name" not in read and "observed_at" not in read
+
+
+def test_read_scan_files_numbers_lines(spark):
+    from scanlens.sources import scan_lines as SL
+    from scanlens.sources.scan_files import read_scan_files, sample_file_paths
+    folder = tempfile.mkdtemp(prefix="exports-")
+    # Made-up export files: one large enough to be read in several splits, one small.
+    big = [f'{{"host_identifier": {{"ipv4": "10.0.{i // 256}.{i % 256}"}}, "ports_list": ["{i % 65535 + 1}"]}}'
+           for i in range(20000)]
+    with open(os.path.join(folder, "p000-00000.json"), "w") as fh:
+        fh.write("\n".join(big) + "\n")
+    with open(os.path.join(folder, "p000-00001.json"), "w") as fh:
+        fh.write('{"host_identifier": {"ipv4": "10.9.9.9"}}\n{x\n\n[1]\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_scan_files(spark, folder)
+        rows = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20004
+    assert all(rows[("p000-00000.json", i + 1)] == big[i] for i in range(20000))
+    assert rows[("p000-00001.json", 2)] == "{x" and rows[("p000-00001.json", 3)] == ""
+    audit = {r["file_name"].rsplit("/", 1)[-1]: r for r in SL.ingest_audit(read_scan_files(spark, folder)).collect()}
+    small = audit["p000-00001.json"]
+    assert (small["loaded"], small["malformed"], small["no_ip"]) == (1, 3, 0)
+    chosen = sample_file_paths(spark, folder)
+    assert len(chosen) == 1 and chosen == sample_file_paths(spark, folder)
