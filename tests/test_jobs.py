@@ -200,3 +200,23 @@ def test_read_scan_files_numbers_lines(spark):
     assert (small["loaded"], small["malformed"], small["no_ip"]) == (1, 3, 0)
     chosen = sample_file_paths(spark, folder)
     assert len(chosen) == 1 and chosen == sample_file_paths(spark, folder)
+
+
+def test_csv_trial_log_round_trip(spark, sf):
+    from scanlens.sources.extracts import read_trial_log_csv, write_extract_csv
+    log = trials.read_trial_log(spark, os.path.join(sf, "trial_log.parquet"))
+    one = log.where(F.col("sweep_id") == log.agg(F.min("sweep_id")).first()[0])
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "log")
+    write_extract_csv(one.drop("sweep_id"), path)
+    back = read_trial_log_csv(spark, path, one.first()["sweep_id"])
+    assert back.exceptAll(one).count() == 0 and one.exceptAll(back).count() == 0
+    assert read_trial_log_csv(spark, os.path.join(path, "absent"), 1).count() == 0
+
+
+def test_csv_extract_keeps_na_text(spark):
+    from scanlens.sources.extracts import read_extract_csv, write_extract_csv
+    df = spark.createDataFrame([("10.0.0.1", "NA", 3), ("10.0.0.2", "US", 1)], "host_ip string, geo_country string, n int")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "extract")
+    write_extract_csv(df, path)
+    back = read_extract_csv(spark, path, "host_ip string, geo_country string, n int")
+    assert sorted(tuple(r) for r in back.collect()) == [("10.0.0.1", "NA", 3), ("10.0.0.2", "US", 1)]
