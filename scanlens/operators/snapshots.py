@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,11 +24,31 @@ def top_countries(snapshots: DataFrame, n: int = 32) -> DataFrame:
             .orderBy(F.col("host_count").desc(), F.col("country").asc()).limit(n))
 
 
+def utc_hour(ts: Column) -> Column:
+    """Hour of day in UTC, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
+def utc_days(ts: Column) -> Column:
+    """Whole days since 1970-01-01 in UTC."""
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(utc_days(ts))
+
+
+def utc_day_of_week(ts: Column) -> Column:
+    """Day of week in UTC, Sunday = 1 to Saturday = 7 (1970-01-01 was a Thursday)."""
+    return (F.pmod(utc_days(ts) + F.lit(4), F.lit(7)) + 1).cast("int")
+
+
 def spinup_by_hour_weekday(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows per UTC hour of day and day of week (Sunday = 1)."""
     ts = F.col("snapshot_date")
     return (snapshots.where(ts.isNotNull())
-            .groupBy(F.hour(ts).alias("hour_of_day"), F.dayofweek(ts).alias("day_of_week"))
+            .groupBy(utc_hour(ts).alias("hour_of_day"), utc_day_of_week(ts).alias("day_of_week"))
             .agg(F.count(F.lit(1)).alias("spinup_count")))
 
 
@@ -36,7 +56,7 @@ def spinup_by_timezone_date(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows per time-zone label and UTC date; the label is only a key."""
     ts, tz = F.col("snapshot_date"), F.col("location.timezone")
     return (snapshots.where(ts.isNotNull() & tz.isNotNull())
-            .groupBy(tz.alias("time_zone"), F.to_date(ts).alias("spinup_date"))
+            .groupBy(tz.alias("time_zone"), utc_date(ts).alias("spinup_date"))
             .agg(F.count(F.lit(1)).alias("host_count")))
 
 

@@ -220,3 +220,19 @@ def test_csv_extract_keeps_na_text(spark):
     write_extract_csv(df, path)
     back = read_extract_csv(spark, path, "host_ip string, geo_country string, n int")
     assert sorted(tuple(r) for r in back.collect()) == [("10.0.0.1", "NA", 3), ("10.0.0.2", "US", 1)]
+
+
+def test_snapshot_times_do_not_depend_on_session_zone(spark, sf):
+    utc = sorted(tuple(r) for r in snapshots_mod().spinup_by_hour_weekday(spark, sf).collect())
+    dates = sorted(tuple(r) for r in snapshots_mod().spinup_by_timezone_date(spark, sf).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(tuple(r) for r in snapshots_mod().spinup_by_hour_weekday(spark, sf).collect()) == utc
+        assert sorted(tuple(r) for r in snapshots_mod().spinup_by_timezone_date(spark, sf).collect()) == dates
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def snapshots_mod():
+    from scanlens.plans import snapshots
+    return snapshots
