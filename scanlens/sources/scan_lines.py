@@ -50,12 +50,21 @@ def parse_ports(ports_list: Column) -> Column:
     return F.filter(as_int, lambda p: p.isNotNull())
 
 
-def service_field(services: Column, field: str) -> Column:
-    """``field`` of each object element of a services array, null where absent;
-    non-object elements are skipped and a non-array gives an empty array."""
+SERVICE_STRUCT = "struct<transport:string,service_name:string>"
+
+
+def service_entries(services: Column) -> Column:
+    """(transport, service_name) of each object element of a services array, null
+    where a field is absent; non-object elements are skipped and a non-array gives
+    an empty array. Casting an element to a struct succeeds exactly for objects."""
     elems = F.coalesce(F.try_variant_get(services, "$", "array<variant>"), F.array().cast("array<variant>"))
-    objects = F.filter(elems, _is_object)
-    return F.transform(objects, lambda x: F.try_variant_get(x, f"$.{field}", "string"))
+    as_struct = F.transform(elems, lambda x: F.try_variant_get(x, "$", SERVICE_STRUCT))
+    return F.filter(as_struct, lambda e: e.isNotNull())
+
+
+def service_field(services: Column, field: str) -> Column:
+    """``field`` of each object element of a services array (see ``service_entries``)."""
+    return F.transform(service_entries(services), lambda e: e[field])
 
 
 def parse_asn(asn: Column) -> Column:
@@ -78,14 +87,15 @@ def parse_scan_lines(lines: DataFrame) -> DataFrame:
     status = (F.when(~is_object, F.lit(MALFORMED))
               .when(ip.isNull() | (ip == F.lit("")), F.lit(NO_IP))
               .otherwise(F.lit(LOADED)))
-    services = _get(v, "$.services")
     names = _get(v, "$.dns.reverse_dns.names", "array<variant>")
-    return parsed.select(
+    staged = parsed.select("file_name", "line_no", "line", "v",
+                           service_entries(_get(v, "$.services")).alias("svc"))
+    return staged.select(
         "file_name", "line_no", "line", status.alias("status"),
         ip.alias("ip"),
         parse_ports(_get(v, "$.ports_list")).alias("ports"),
-        service_field(services, "transport").alias("transports"),
-        service_field(services, "service_name").alias("service_names"),
+        F.transform("svc", lambda e: e["transport"]).alias("transports"),
+        F.transform("svc", lambda e: e["service_name"]).alias("service_names"),
         _get(v, "$.whois.organization.name", "string").alias("org_name"),
         parse_asn(_get(v, "$.autonomous_system.asn")).alias("asn"),
         _get(v, "$.location.country_code", "string").alias("country_code"),
