@@ -34,10 +34,6 @@ def _is_string(x: Column) -> Column:
     return F.schema_of_variant(x) == F.lit("STRING")
 
 
-def _is_object(x: Column) -> Column:
-    return F.schema_of_variant(x).startswith("OBJECT")
-
-
 def parse_ports(ports_list: Column) -> Column:
     """Elements that are strings of ASCII digits, as int; order and repeats kept.
 
