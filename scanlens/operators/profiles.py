@@ -221,3 +221,25 @@ def crossing_from_first_seen(first_seen: DataFrame, min_ports: int = SUPERHOST_M
     )
     return ranked.where(F.col("rn") == min_ports).select(
         "host_ip", F.col("first_seen").alias("crossed_at"), "final_port_count")
+
+
+def host_daily_port_churn(obs: DataFrame) -> DataFrame:
+    """Per host and scan day of the week: distinct ports, and ports new, gone and
+    kept relative to the host's previous scan day with observations.
+
+    Each (host, day) keeps its port set (at most 65,535 values, merged map-side),
+    and a host's days (at most a handful) are compared in a window per host.
+    """
+    days = (scan_window(obs).where(F.col("port").isNotNull())
+            .groupBy("host_ip", "scan_date").agg(F.collect_set("port").alias("day_ports")))
+    prev = F.coalesce(F.lag("day_ports").over(Window.partitionBy("host_ip").orderBy("scan_date")),
+                      F.array().cast("array<int>"))
+    staged = days.withColumn("prev_ports", prev)
+    today, before = F.col("day_ports"), F.col("prev_ports")
+    return staged.select(
+        "host_ip", "scan_date",
+        F.size(today).cast("long").alias("ports"),
+        F.size(F.array_except(today, before)).cast("long").alias("new_ports"),
+        F.size(F.array_except(before, today)).cast("long").alias("gone_ports"),
+        F.size(F.array_intersect(today, before)).cast("long").alias("kept_ports"),
+    )

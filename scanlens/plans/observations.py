@@ -257,3 +257,21 @@ SELECT host_ip, port, service, transport, scan_date, observed_at, os_name, organ
        country_code
 FROM service_observations
 """
+
+
+def host_daily_port_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each host's open ports change from one scan day to its next."""
+    return P.host_daily_port_churn(observations(spark, data_dir))
+
+
+HOST_DAILY_PORT_CHURN_SQL = f"""
+WITH d AS (
+  SELECT host_ip, scan_date, list(DISTINCT port) AS today FROM service_observations
+  WHERE {SCAN_WEEK_SQL} AND port IS NOT NULL GROUP BY host_ip, scan_date),
+l AS (SELECT *, coalesce(lag(today) OVER (PARTITION BY host_ip ORDER BY scan_date), []) AS prev FROM d)
+SELECT host_ip, scan_date, CAST(len(today) AS BIGINT) AS ports,
+       CAST(len(list_filter(today, lambda x: NOT list_contains(prev, x))) AS BIGINT) AS new_ports,
+       CAST(len(list_filter(prev, lambda x: NOT list_contains(today, x))) AS BIGINT) AS gone_ports,
+       CAST(len(list_filter(today, lambda x: list_contains(prev, x))) AS BIGINT) AS kept_ports
+FROM l
+"""

@@ -241,3 +241,13 @@ def test_entropy_bounds(spark):
     df = spark.createDataFrame([([1, 2, 3, 1001, 2001],), (list(range(1, 3000, 7)),)], "p array<int>")
     for r in df.select(F.size("p").alias("n"), port_entropy(F.col("p")).alias("h")).collect():
         assert 0 <= r["h"] <= math.log2(min(r["n"], 1000)) + 1e-9
+
+
+def test_daily_port_churn(spark):
+    import datetime as dt
+    d1, d2 = dt.date(2025, 4, 2), dt.date(2025, 4, 3)
+    rows = [("h", p, d1) for p in (1, 2, 3, 3)] + [("h", p, d2) for p in (2, 3, 4)] + [("h", None, d2)]
+    obs = spark.createDataFrame(rows, "host_ip string, port int, scan_date date")
+    got = {r["scan_date"]: (r["ports"], r["new_ports"], r["gone_ports"], r["kept_ports"])
+           for r in P.host_daily_port_churn(obs).collect()}
+    assert got == {d1: (3, 3, 0, 0), d2: (3, 1, 1, 2)}
