@@ -35,11 +35,14 @@ def write_flat_hosts(flat: DataFrame, path: str) -> None:
 def scan_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Parse, flatten and store the scan lines; returns the stored table.
 
-    Loaded, malformed and no_ip counts are available from ``scan_ingest_audit``
-    over the same lines.
+    The lines are parsed once and materialised; the loaded records go to the
+    flat host table at ``out_path`` and the per-file loaded, malformed and no_ip
+    counts to ``<out_path>_counts``.
     """
     path = out_path or work_path(spark, "flat_hosts")
-    write_flat_hosts(flat_hosts(spark, data_dir), path)
+    parsed = materialize(SL.parse_scan_lines(_lines(spark, data_dir)).drop("line"))
+    write_flat_hosts(parsed.where(F.col("status") == F.lit(SL.LOADED)).select(*SL.FLAT_HOST_COLUMNS), path)
+    SL.status_counts(parsed).write.parquet(f"{path}_counts")
     return spark.read.parquet(path).select(*SL.FLAT_HOST_COLUMNS)
 
 

@@ -112,8 +112,13 @@ def line_status(lines: DataFrame) -> DataFrame:
 
 def ingest_audit(lines: DataFrame) -> DataFrame:
     """Per file: lines, loaded, malformed and no_ip counts (they add up to lines)."""
+    return status_counts(line_status(lines))
+
+
+def status_counts(classified: DataFrame) -> DataFrame:
+    """Per-file counts from lines that already carry their ``status``."""
     status = F.col("status")
-    return line_status(lines).groupBy("file_name").agg(
+    return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(status == F.lit(LOADED)).alias("loaded"),
         F.count_if(status == F.lit(MALFORMED)).alias("malformed"),

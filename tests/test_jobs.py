@@ -236,3 +236,12 @@ def test_snapshot_times_do_not_depend_on_session_zone(spark, sf):
 def snapshots_mod():
     from scanlens.plans import snapshots
     return snapshots
+
+
+def test_scan_ingest_writes_counts(spark, sf):
+    path = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "flat")
+    flat = scans.scan_ingest(spark, sf, path)
+    counts = spark.read.parquet(f"{path}_counts")
+    audit = scans.scan_ingest_audit(spark, sf)
+    assert counts.exceptAll(audit).count() == 0 and audit.exceptAll(counts).count() == 0
+    assert flat.count() == counts.agg(F.sum("loaded")).first()[0]
