@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens.llm.groups import components, documents, with_group_stats
@@ -59,7 +59,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal sets count as one. In each band bucket all sets are compared with one
     pivot, so the work on a large group of copies is linear in its size. Pairs of a
     bucket that this leaves in different components are then checked too, unless
-    the shingles that no other candidate has rule a link out.
+    what the pivot's comparison told about them rules a link out.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -80,16 +80,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = materialize(rows.mapInPandas(signatures, "id long, n long, digest binary, bands array<long>"))
     postings = (sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"))
                 .select("id", F.explode("bands").alias("key")))
-    buckets = materialize(with_group_stats(postings, ["key"], "id", pivot=("min", F.col("id")), size=("sum", F.lit(1)))
-                          .where("size > 1").drop("size"))
-    candidates = materialize(rows.join(buckets.select("id").distinct(), "id")
-                             .mapInPandas(shingle_sets, "id long, shingles array<long>"))
+    stars = (with_group_stats(postings, ["key"], "id", pivot=("min", F.col("id"))).where("id <> pivot")
+             .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+    stars = materialize(stars)
+    involved = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    candidates = materialize(rows.join(involved, "id").mapInPandas(shingle_sets, "id long, shingles array<long>"))
 
-    pairs = buckets.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    found = materialize(_confirmed(pairs, candidates, percent))
-    stars = components(found)
-    more = _confirmed(_open_pairs(buckets, candidates, stars, percent), candidates, percent)
-    roots = components(stars.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    compared = materialize(_compared(stars, candidates))
+    linked = components(compared.where(_alike(percent)))
+    more = _compared(_open_pairs(compared, candidates, linked, percent), candidates).where(_alike(percent))
+    roots = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more.select("a", "b")))
 
     reached = (sets.select("id", "n", "digest").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("root", F.coalesce("root", "id")))
@@ -98,40 +98,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     (F.col("id") == F.col("component_id")).alias("kept")))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the sizes of their full sets and of what they share."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("both"),
-                    (F.size("of_a") + F.size("of_b")).alias("total"))
-            .where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b"))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), F.size(F.array_intersect("of_a", "of_b")).alias("both"))
 
 
-def _open_pairs(buckets: DataFrame, sets: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different components and can still be alike.
+def _alike(percent: int, both: str = "both") -> Column:
+    return F.expr(f"100 * {both} >= {percent} * (n_a + n_b - {both})")
 
-    ``own`` counts the shingles that a set shares with no other candidate. They are
-    in the union of any pair and in no intersection, which bounds the similarity.
-    In each bucket the sets outside its largest component meet all others.
+
+def _open_pairs(compared: DataFrame, sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """Pairs that met the same pivot, lie in different components and can still be alike.
+
+    A set consists of what it shares with the pivot (``core``), shingles that no
+    other candidate has, and the ``rest``. Two sets share at most the smaller core
+    and the smaller rest, which rules out nearly all pairs of a large group. Around
+    each pivot the sets outside the largest component meet all others.
     """
     own = (sets.select("id", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
            .where("holders = 1").groupBy("id").agg(F.count("*").alias("own")))
-    members = (sets.select("id", F.size("shingles").alias("n")).join(own, "id", "left")
-               .join(stars.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", F.coalesce("own", F.lit(0)).alias("own"), F.coalesce("root", "id").alias("root"), "n")
-               .withColumn("shared", F.col("n") - F.col("own"))
-               .where(100 * F.col("shared") >= percent * F.col("n")))
-    inside = with_group_stats(buckets.select("key", "id").join(members, "id"), ["key"], "id",
-                              low=("min", F.col("root")), high=("max", F.col("root"))).where("low < high")
-    inside = with_group_stats(inside.drop("low", "high"), ["key", "root"], "id", size=("sum", F.lit(1)))
-    inside = materialize(with_group_stats(inside, ["key"], "id", top=("max", F.struct("size", "root"))))
-    a = inside.where("root <> top.root").select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "root", "own", "shared")])
-    b = inside.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "root", "own", "shared")])
-    most, least = F.greatest("shared_a", "shared_b"), F.least("shared_a", "shared_b")
-    return (a.join(b, "key").where(F.col("root_a") != F.col("root_b"))
-            .where(100 * least >= percent * (F.col("own_a") + F.col("own_b") + most))
+    around = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("n_a").alias("n"), F.col("both").alias("core"))
+    pivots = compared.select(F.col("b").alias("id"), F.col("b").alias("pivot"), F.col("n_b").alias("n"), F.col("n_b").alias("core"))
+    members = (around.unionByName(pivots.distinct()).join(own, "id", "left")
+               .join(linked.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", "pivot", "n", "core", F.greatest(F.lit(0), F.expr("n - core - coalesce(own, 0)")).alias("rest"),
+                       F.coalesce("root", "id").alias("root"))
+               .where(100 * (F.col("core") + F.col("rest")) >= percent * F.col("n")))
+    members = with_group_stats(members, ["pivot", "root"], "id", size=("sum", F.lit(1)))
+    members = materialize(with_group_stats(members, ["pivot"], "id", top=("max", F.struct("size", "root"))))
+    a, b = (members.select("pivot", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "n", "core", "rest")], *more)
+            for side, more in (("a", ["top"]), ("b", [])))
+    most = "(least(core_a, core_b) + least(rest_a, rest_b))"
+    return (a.where("root_a <> top.root").join(b, "pivot").where((F.col("root_a") != F.col("root_b")) & _alike(percent, most))
             .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct())
 
 
