@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from scanlens.llm.groups import documents
 from scanlens.session import materialize
 
-RANGES = 4096
+RANGES = 1024
 DRAWS = 1 << 17
 
 
