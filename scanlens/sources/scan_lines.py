@@ -5,8 +5,9 @@ JSON type of every value, so a port given as the string "443" can be told apart
 from the number 443. A line never stops its file: unparsable text and non-object
 JSON are ``malformed``, objects without a usable address are ``no_ip``.
 
-Known parser differences, accepted: Spark rejects ``NaN`` literals, and text
-after a closing brace is only caught when the line does not end in ``}``.
+A line is parsed inside brackets and has to give exactly one element, so text or a
+second object after the first one makes it malformed instead of being ignored.
+Known parser difference, accepted: Spark rejects ``NaN`` literals.
 Duplicate keys are accepted (last one wins) when
 ``spark.sql.variant.allowDuplicateKeys`` is on, which the ingest jobs set.
 """
@@ -16,13 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlens.functions.json import single_json_value
+
 LOADED, MALFORMED, NO_IP = "loaded", "malformed", "no_ip"
 
 FLAT_HOST_COLUMNS = ("file_name", "line_no", "ip", "ports", "transports", "service_names",
                      "org_name", "asn", "country_code", "province", "has_reverse_dns")
 
 _JSON_WS = "[ \\t\\r\\n]*"
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -74,7 +77,7 @@ def parse_asn(asn: Column) -> Column:
 
 def parse_scan_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (loaded, malformed, no_ip) and the flat host fields to each line."""
-    parsed = lines.select("file_name", "line_no", "line", F.try_parse_json("line").alias("v"))
+    parsed = lines.select("file_name", "line_no", "line", single_json_value(F.col("line")).alias("v"))
     v = F.col("v")
     looks_like_object = F.col("line").rlike("^" + _JSON_WS + "\\{") & F.col("line").rlike("\\}" + _JSON_WS + "$")
     is_object = v.isNotNull() & looks_like_object

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanlens.functions.network import ipv4_to_long
 from scanlens.functions.ports import bucketize_ports, port_class, port_entropy, port_set, zip_ports_transports
 from scanlens.functions.services import classify_cloud, count_service, service_port_pair, udp_ratio, unique_services
-from scanlens.functions.trials import config_key, trial_score, trial_timestamp, trees_from_score
+from scanlens.functions.trials import config_key, param, trial_score, trial_timestamp, trees_from_score
 from scanlens.operators import buckets as B
 from scanlens.operators import encoding as E
 from scanlens.operators import evaluation as EV
@@ -19,6 +19,7 @@ from scanlens.operators import snapshots as S
 from scanlens.operators import splits as SP
 from scanlens.operators import trials as TR
 from scanlens.sources import scan_lines as SL
+from scanlens.sources.scan_lines import parse_scan_lines
 
 
 def one(spark, ddl, value, expr):
@@ -150,8 +151,7 @@ def test_dictionary_fit_and_apply(spark):
     d = E.fit_dictionary(obs, 2, {"location_country_code": "country_code"})
     codes = {r["value"]: r["code"] for r in d.collect()}
     assert codes == {"": 0, "OTHER": 1, "DE": 2, "US": 3}
-    mapping = E.dictionary_map(d.withColumn("field", F.lit("location_country_code")), "location_country_code")
-    enc = obs.distinct().select("country_code", E.encode(F.col("country_code"), mapping).alias("c")).collect()
+    enc = E.with_codes(obs.distinct(), d, {"location_country_code": ("country_code", "c")}).collect()
     assert {r["country_code"]: r["c"] for r in enc} == {"US": 3, "DE": 2, "IS": 1, "": 0}
 
 
@@ -251,3 +251,30 @@ def test_daily_port_churn(spark):
     got = {r["scan_date"]: (r["ports"], r["new_ports"], r["gone_ports"], r["kept_ports"])
            for r in P.host_daily_port_churn(obs).collect()}
     assert got == {d1: (3, 3, 0, 0), d2: (3, 1, 1, 2)}
+
+
+def test_torn_scan_lines_are_malformed(spark):
+    """Made-up export lines: two objects on one line, text after an object, digits before a line break."""
+    good = '{"host_identifier": {"ipv4": "10.0.0.1"}, "ports_list": ["80", "443\\n", "22"], "autonomous_system": {"asn": "5\\n"}}'
+    lines = [good, good + good, good + "," + good, good + " junk}", good + "]", "[" + good, "  " + good + " \t", ""]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    rows = parse_scan_lines(df).orderBy("line_no").collect()
+    assert [r["status"] for r in rows] == ["loaded", *["malformed"] * 5, "loaded", "malformed"]
+    assert rows[0]["ports"] == [80, 22] and rows[0]["asn"] is None
+
+
+def test_text_after_a_value_is_not_ignored(spark):
+    df = spark.createDataFrame([('{"depth": 3}', "10.0.0.1"), ('{"depth": 3} x', "10.0.0.1\n"), ('{"depth": 3}{}', "10.0.0")], "c string, ip string")
+    rows = df.select(config_key(F.col("c")).alias("k"), param(F.col("c"), "depth", "int").alias("d"), ipv4_to_long(F.col("ip")).alias("n")).collect()
+    assert rows[0]["k"] and rows[0]["d"] == 3 and rows[0]["n"] == 167772161
+    assert all(r["k"] is None and r["d"] is None and r["n"] is None for r in rows[1:])
+
+
+def test_coactivation_at_another_bucket_size(spark):
+    rows = spark.createDataFrame([("f", 1, [0, 2, 4]), ("f", 2, [2, 4]), ("f", 3, [2621])], "file_name string, line_no int, buckets array<int>")
+    cooc = B.bucket_cooccurrence(rows, 25)
+    counts = {(r["bucket"], r["other"]): r["co_count"] for r in cooc.collect()}
+    assert counts == {(0, 0): 1, (2, 2): 2, (4, 4): 2, (0, 2): 1, (2, 0): 1, (0, 4): 1, (4, 0): 1, (2, 4): 2, (4, 2): 2, (2621, 2621): 1}
+    got = {(r["line_no"], r["bucket"]): r["coactivation"] for r in
+           B.coactivation_features(rows, B.top_bucket_neighbours(cooc), 25).collect()}
+    assert got == {(1, 0): 0.4, (1, 2): 0.4, (1, 4): 0.4, (2, 2): 0.2, (2, 4): 0.2, (3, 2621): 0.0}
