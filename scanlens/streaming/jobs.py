@@ -11,15 +11,20 @@ from scanlens.operators import profiles as P
 from scanlens.session import checkpoint_root, work_path
 from scanlens.sources import scan_lines as SL
 from scanlens.sources.tables import SCHEMAS
-from scanlens.streaming.sinks import read_upserted, upsert_by_key, write_batch_folder
+from scanlens.streaming.sinks import read_latest, write_batch_folder
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files in ``data_dir`` read as a stream with the declared schema."""
+BYTES_PER_BATCH = 4 << 30
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A table in ``data_dir``, one Parquet file or a folder of them, read as a stream with the declared schema.
+
+    Micro-batches are limited by bytes, so many small files are read in parallel.
+    """
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(data_dir))
+            .option("maxBytesPerTrigger", bytes_per_batch)
+            .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def run_to_end(query) -> None:
@@ -29,6 +34,14 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
+def follow(aggregate: DataFrame, table: str, base: str) -> None:
+    """Append the rows of a streaming aggregate that each batch changes to ``table``, up to the end of the input."""
+    run_to_end(aggregate.writeStream.outputMode("update")
+               .foreachBatch(lambda batch, batch_id: write_batch_folder(batch, table, batch_id))
+               .option("checkpointLocation", f"{base}/checkpoint")
+               .trigger(availableNow=True).start())
+
+
 def start_scan_ingest(lines: DataFrame, base: str):
     """Stream lines into ``base``/flat (loaded records) and ``base``/quarantine (rejects).
 
@@ -50,7 +63,8 @@ def start_scan_ingest(lines: DataFrame, base: str):
             .trigger(availableNow=True).start())
 
 
-def streaming_scan_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def streaming_scan_ingest(spark: SparkSession, data_dir: str, base: str | None = None,
+                          bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Ingest scan lines as a stream; returns the flat host table it produced.
 
     The quarantine table sits beside it in ``<base>/quarantine``. Running the job
@@ -59,8 +73,7 @@ def streaming_scan_ingest(spark: SparkSession, data_dir: str, base: str | None =
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checkpoint_root(spark)
     base = base or work_path(spark, "stream_ingest")
-    run_to_end(start_scan_ingest(table_stream(spark, data_dir, "scan_lines"), base))
-    run_to_end(start_scan_ingest(table_stream(spark, data_dir, "scan_lines"), base))
+    run_to_end(start_scan_ingest(table_stream(spark, data_dir, "scan_lines", bytes_per_batch), base))
     return spark.read.parquet(f"{base}/flat").select(*SL.FLAT_HOST_COLUMNS)
 
 
@@ -84,26 +97,21 @@ def profiles_from_state(state: DataFrame) -> DataFrame:
         P.safe_ratio(F.size("services"), F.size("ports")).alias("service_to_port_ratio"))
 
 
-def streaming_host_profiles(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def streaming_host_profiles(spark: SparkSession, data_dir: str, base: str | None = None,
+                            bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Keep scan-week host profiles up to date as observations stream in.
 
-    No watermark is set, so late rows (days behind) still update their host; the
-    profile table is updated in place per batch. Returns the final table.
+    No watermark is set, so late rows (days behind) still update their host;
+    each batch appends the profiles it changes. Returns the newest profile of each
+    host; running the job again on the same ``base`` continues with new files.
     """
     checkpoint_root(spark)
     base = base or work_path(spark, "stream_profiles")
     table = f"{base}/profiles"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(profiles_from_state(batch), table, ["host_ip"])
-
-    for _ in range(2):
-        query = (profile_state(table_stream(spark, data_dir, "service_observations"))
-                 .writeStream.outputMode("update").foreachBatch(write)
-                 .option("checkpointLocation", f"{base}/checkpoint")
-                 .trigger(availableNow=True).start())
-        run_to_end(query)
-    return read_upserted(spark, table).select("host_ip", "open_port_count", "service_diversity",
+    observations = table_stream(spark, data_dir, "service_observations", bytes_per_batch)
+    follow(profiles_from_state(profile_state(observations)), table, base)
+    return read_latest(spark, table, ["host_ip"]).select("host_ip", "open_port_count", "service_diversity",
                                               "unknown_service_count", "service_to_port_ratio")
 
 
@@ -123,23 +131,16 @@ def with_running_best(windows: DataFrame) -> DataFrame:
                           F.max("best_score").over(w).alias("running_best"))
 
 
-def trial_heartbeat_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def trial_heartbeat_stream(spark: SparkSession, data_dir: str, base: str | None = None,
+                           bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Follow sweeps as log rows arrive: per sweep and 4-hour window, trials, best
     score and running best. Out-of-order rows still count (no watermark)."""
     checkpoint_root(spark)
     base = base or work_path(spark, "stream_heartbeat")
     table = f"{base}/windows"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, ["sweep_id", "window_start"])
-
-    for _ in range(2):
-        query = (heartbeat_windows(table_stream(spark, data_dir, "trial_log"))
-                 .writeStream.outputMode("update").foreachBatch(write)
-                 .option("checkpointLocation", f"{base}/checkpoint")
-                 .trigger(availableNow=True).start())
-        run_to_end(query)
-    return with_running_best(read_upserted(spark, table))
+    follow(heartbeat_windows(table_stream(spark, data_dir, "trial_log", bytes_per_batch)), table, base)
+    return with_running_best(read_latest(spark, table, ["sweep_id", "window_start"]))
 
 
 def first_seen_state(obs: DataFrame) -> DataFrame:
@@ -148,7 +149,8 @@ def first_seen_state(obs: DataFrame) -> DataFrame:
             .groupBy("host_ip", "port").agg(F.min("observed_at").alias("first_seen")))
 
 
-def streaming_first_crossing(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+def streaming_first_crossing(spark: SparkSession, data_dir: str, base: str | None = None,
+                             bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Superhost first crossings from a stream: first sightings per (host, port) are
     kept up to date (a late row can move one earlier), and the crossing is read
     from them."""
@@ -156,12 +158,5 @@ def streaming_first_crossing(spark: SparkSession, data_dir: str, base: str | Non
     base = base or work_path(spark, "stream_crossing")
     table = f"{base}/first_seen"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, ["host_ip", "port"])
-
-    query = (first_seen_state(table_stream(spark, data_dir, "service_observations"))
-             .writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    return P.crossing_from_first_seen(read_upserted(spark, table))
+    follow(first_seen_state(table_stream(spark, data_dir, "service_observations", bytes_per_batch)), table, base)
+    return P.crossing_from_first_seen(read_latest(spark, table, ["host_ip", "port"]))

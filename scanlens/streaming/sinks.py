@@ -4,44 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PART = "_part"
-
 
 def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch.
 
+    Earlier batches are never touched, so a stop in the middle of a write loses
+    nothing: the restarted stream writes the same batch again.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], partitions: int = 64) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path`` ("update in place").
 
-    The table is partitioned by a hash of the key, and only the partitions that
-    the batch touches are read, merged and rewritten (dynamic partition
-    overwrite). The merge is materialised before writing because it reads the
-    partitions it replaces.
-    """
-    spark = updates.sparkSession
-    part = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(partitions)).cast("int")
-    upd = updates.withColumn(PART, part)
-    try:
-        current = spark.read.parquet(path)
-        touched = upd.select(PART).distinct()
-        kept = (current.join(touched, PART, "left_semi")
-                .join(upd.select(*keys), list(keys), "left_anti"))
-        merged = kept.unionByName(upd)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        merged = upd
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(path))
-
-
-def read_upserted(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(PART)
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key among all batches of a table of changed rows."""
+    changes = spark.read.parquet(path)
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+    return newest.select(*keys, "row.*")
