@@ -7,10 +7,14 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scanlens.operators import evaluation as EV
 from scanlens.operators import models as M
+from scanlens.plans import models
+from scanlens.plans.trials import read_trial_log
+from scanlens.sources.tables import TRIAL_LOG
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +58,37 @@ def test_save_and_load_keep_predictions(spark, table):
     assert a == b
 
 
-def test_tree_count_mapping():
-    assert M.trees_for_iterations(None) == 30
-    assert M.trees_for_iterations(50) == 10
-    assert M.trees_for_iterations(357) == 35
-    assert M.trees_for_iterations(10000) == 50
+def test_growth_stops_at_the_best_validation_loss(table):
+    train, held = table.where("split = 'train'"), table.where("split = 'validation'")
+    model = M.fit_service_model(train, held, num_trees=200, max_depth=4, patience=1)
+    assert [r for r, *_ in model.curve] == list(range(1, len(model.forests) + 1))
+    assert model.trees == 10 * len(model.forests) < 200
+    assert model.curve[-1][2] == min(loss for *_, loss in model.curve)
+    preds = M.predict_services(model, held).withColumn("model_id", F.lit("m"))
+    assert EV.classification_metrics(preds).first()["log_loss"] == pytest.approx(model.curve[-1][2], rel=1e-6)
+
+
+def test_more_than_a_hundred_classes(spark, table):
+    many = table.withColumn("label", (F.col("ipv4") % 120 * 3).cast("int"))
+    model = M.fit_service_model(many, num_trees=2, max_depth=3)
+    assert len(model.codes) == 120 and len(M.predict_services(model, many).first()["probabilities"]) == 120
+
+
+def test_sweep_keeps_finished_trials_and_draws_anew(spark, monkeypatch, tmp_path):
+    """Made-up scores stand in for the fits; every third one fails."""
+    calls = []
+
+    def trial(split, config, seed):
+        calls.append(config)
+        if len(calls) % 3 == 0:
+            raise PySparkException("made-up failure")
+        return {"accuracy": 0.5, "f1": 0.5, "log_loss": 1.0, "duration": 1.0, "trees": 10}
+
+    monkeypatch.setattr(models, "run_trial", trial)
+    monkeypatch.setattr(models, "service_splits", lambda *_: None)
+    path = str(tmp_path / "log")
+    spark.createDataFrame([], TRIAL_LOG).write.parquet(path)
+    added = [models.parameter_sweep(spark, "", 2, log_path=path).count() for _ in range(10)]
+    log = read_trial_log(spark, path)
+    assert all(added) and sum(added) == log.count() == 14
+    assert sorted(r["trial"] for r in log.collect()) == list(range(14)) and log.select("config_hash").distinct().count() == 14
