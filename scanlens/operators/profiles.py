@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from scanlens.functions.ports import COMMON_PORTS
 from scanlens.functions.services import classify_cloud, service_port_pair
+from scanlens.session import materialize
 
-SCAN_WEEK = ("2025-04-01", "2025-04-07")
+Week = tuple[str, str]
+SCAN_WEEK: Week = ("2025-04-01", "2025-04-07")
 SUPERHOST_MIN_PORTS = 50
 
 
@@ -66,9 +68,9 @@ def classify_deployment_fallback(open_ports: Column, diversity: Column) -> Colum
             .otherwise(F.lit("Non-Containerized")))
 
 
-def deployment_profiles(obs: DataFrame) -> DataFrame:
+def deployment_profiles(obs: DataFrame, week: Week = SCAN_WEEK) -> DataFrame:
     """Scan-week profiles per (host, OS, organisation), kept when classified."""
-    prof = host_profile(scan_window(obs), ("host_ip", "os_name", "organization_name"))
+    prof = host_profile(scan_window(obs, *week), ("host_ip", "os_name", "organization_name"))
     labelled = prof.withColumn("deployment_type",
                                classify_deployment(F.col("open_port_count"), F.col("service_diversity")))
     return labelled.where(F.col("deployment_type") != F.lit("Other"))
@@ -113,14 +115,14 @@ def superhost_rows(obs_window: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS)
     return obs_window.join(superhosts(obs_window, min_ports), "host_ip", "left_semi")
 
 
-def superhost_diversity(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, q: float = 0.8) -> DataFrame:
+def superhost_diversity(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, q: float = 0.8, week: Week = SCAN_WEEK) -> DataFrame:
     """Superhosts of the scan week, flagged when their service-to-port ratio is
     strictly above the exact ``q`` quantile over all superhosts.
 
     The threshold is one aggregate row evaluated as a scalar subquery, so each
     host appears exactly once and no join is needed.
     """
-    prof = host_profile(scan_window(obs)).where(F.col("open_port_count") >= min_ports)
+    prof = host_profile(scan_window(obs, *week)).where(F.col("open_port_count") >= min_ports)
     threshold = prof.select(F.percentile("service_to_port_ratio", q)).scalar()
     return prof.select(
         "host_ip", "open_port_count", "service_diversity", "service_to_port_ratio",
@@ -129,9 +131,9 @@ def superhost_diversity(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, q:
 
 
 def approx_ratio_threshold(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, q: float = 0.8,
-                           accuracy: int = 10000) -> DataFrame:
+                           accuracy: int = 10000, week: Week = SCAN_WEEK) -> DataFrame:
     """Approximate ``q`` quantile of the superhost ratio (rank error about 1/accuracy)."""
-    prof = host_profile(scan_window(obs)).where(F.col("open_port_count") >= min_ports)
+    prof = host_profile(scan_window(obs, *week)).where(F.col("open_port_count") >= min_ports)
     threshold = prof.select(F.percentile_approx("service_to_port_ratio", q, accuracy)).scalar()
     counts = prof.agg(
         F.count(F.lit(1)).alias("superhosts"),
@@ -140,14 +142,14 @@ def approx_ratio_threshold(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS,
     return counts.select("superhosts", threshold.alias("threshold"), "high_count")
 
 
-def approx_distinct_ports(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ports per host in the scan week."""
-    return (scan_window(obs).groupBy("host_ip")
-            .agg(F.approx_count_distinct("port", rsd).cast("long").alias("approx_port_count")))
+def approx_distinct_ports(obs: DataFrame, sketch_bits: int = 12, week: Week = SCAN_WEEK) -> DataFrame:
+    """Estimate of distinct ports per host in the scan week, from sketches that stay small for small hosts."""
+    return (scan_window(obs, *week).groupBy("host_ip")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("port", F.lit(sketch_bits))).cast("long").alias("approx_port_count")))
 
 
 def common_port_diversity(obs: DataFrame, min_ports: int = 20,
-                          ports: Sequence[int] = COMMON_PORTS) -> DataFrame:
+                          ports: Sequence[int] = COMMON_PORTS, week: Week = SCAN_WEEK) -> DataFrame:
     """Service diversity on the common ports per (host, organisation) for hosts
     exposing at least ``min_ports`` distinct common ports across organisations.
 
@@ -156,7 +158,7 @@ def common_port_diversity(obs: DataFrame, min_ports: int = 20,
     over the host's groups, so the observation table is aggregated once and
     never joined back.
     """
-    rows = scan_window(obs).where(F.col("port").isin(list(ports)))
+    rows = scan_window(obs, *week).where(F.col("port").isin(list(ports)))
     groups = rows.groupBy("host_ip", "organization_name").agg(
         F.collect_set("port").alias("group_ports"),
         F.count_distinct("service").alias("service_diversity"),
@@ -183,30 +185,30 @@ def with_pair_and_cloud(rows: DataFrame) -> DataFrame:
     )
 
 
-def superhost_service_ports(obs: DataFrame, limit: int = 30, min_ports: int = SUPERHOST_MIN_PORTS) -> DataFrame:
+def superhost_service_ports(obs: DataFrame, limit: int = 30, min_ports: int = SUPERHOST_MIN_PORTS, week: Week = SCAN_WEEK) -> DataFrame:
     """First ``limit`` scan-week superhost observations by host, port, service and type."""
-    rows = with_pair_and_cloud(superhost_rows(scan_window(obs), min_ports))
+    rows = with_pair_and_cloud(superhost_rows(scan_window(obs, *week), min_ports))
     order = [F.col(c).asc_nulls_last() for c in ("host_ip", "port", "service", "asn_type")]
     return rows.orderBy(*order).limit(limit)
 
 
-def service_port_crosstab(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS) -> DataFrame:
+def service_port_crosstab(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, week: Week = SCAN_WEEK) -> DataFrame:
     """Superhost rows per service-port pair, split by cloud and non-cloud organisation."""
-    rows = with_pair_and_cloud(superhost_rows(scan_window(obs), min_ports))
+    rows = with_pair_and_cloud(superhost_rows(scan_window(obs, *week), min_ports))
     return (rows.where(F.col("service_port_pair").isNotNull())
             .groupBy("service_port_pair")
             .agg(F.count_if(F.col("asn_type") == F.lit("Cloud")).alias("cloud_rows"),
                  F.count_if(F.col("asn_type") == F.lit("Non-Cloud")).alias("non_cloud_rows")))
 
 
-def superhost_first_crossing(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS) -> DataFrame:
+def superhost_first_crossing(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, week: Week = SCAN_WEEK) -> DataFrame:
     """Event time at which each host first held ``min_ports`` distinct ports.
 
     The first sighting of each (host, port) is an aggregate that de-duplicates
     before the shuffle; the crossing is the ``min_ports``-th smallest first
     sighting. A host's window holds at most 65,535 rows, one per port.
     """
-    first_seen = (scan_window(obs).where(F.col("port").isNotNull())
+    first_seen = (scan_window(obs, *week).where(F.col("port").isNotNull())
                   .groupBy("host_ip", "port").agg(F.min("observed_at").alias("first_seen")))
     return crossing_from_first_seen(first_seen, min_ports)
 
@@ -223,14 +225,14 @@ def crossing_from_first_seen(first_seen: DataFrame, min_ports: int = SUPERHOST_M
         "host_ip", F.col("first_seen").alias("crossed_at"), "final_port_count")
 
 
-def host_daily_port_churn(obs: DataFrame) -> DataFrame:
+def host_daily_port_churn(obs: DataFrame, week: Week = SCAN_WEEK) -> DataFrame:
     """Per host and scan day of the week: distinct ports, and ports new, gone and
     kept relative to the host's previous scan day with observations.
 
     Each (host, day) keeps its port set (at most 65,535 values, merged map-side),
     and a host's days (at most a handful) are compared in a window per host.
     """
-    days = (scan_window(obs).where(F.col("port").isNotNull())
+    days = (scan_window(obs, *week).where(F.col("port").isNotNull())
             .groupBy("host_ip", "scan_date").agg(F.collect_set("port").alias("day_ports")))
     prev = F.coalesce(F.lag("day_ports").over(Window.partitionBy("host_ip").orderBy("scan_date")),
                       F.array().cast("array<int>"))
@@ -243,3 +245,51 @@ def host_daily_port_churn(obs: DataFrame) -> DataFrame:
         F.size(F.array_except(before, today)).cast("long").alias("gone_ports"),
         F.size(F.array_intersect(today, before)).cast("long").alias("kept_ports"),
     )
+
+
+def superhost_network_summary(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, week: Week = SCAN_WEEK) -> DataFrame:
+    """Hosts, superhosts and superhost observations of each (whois_network, asn) that has a superhost row.
+
+    Rows are first counted per host and network, so a hot network or host adds few
+    rows to the second step. A host counts in every network it was seen in.
+    """
+    rows = scan_window(obs, *week)
+    marked = superhosts(rows, min_ports).withColumn("is_super", F.lit(1))
+    seen = rows.groupBy("host_ip", "whois_network", "asn").agg(F.count("*").alias("rows")).join(marked, "host_ip", "left")
+    networks = seen.groupBy("whois_network", "asn").agg(
+        F.count("*").alias("hosts"), F.count("is_super").alias("superhosts"),
+        F.sum(F.when(F.col("is_super") == 1, F.col("rows"))).alias("observations")).where("superhosts > 0")
+    total = networks.select(F.sum("observations")).scalar()
+    return networks.select("whois_network", "asn", "hosts", "superhosts",
+                           safe_ratio(F.col("superhosts"), F.col("hosts")).alias("superhost_share"), "observations",
+                           safe_ratio(F.col("observations"), total).alias("observation_share"))
+
+
+def superhost_week_trend(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, q: float = 0.8, days: int = 7) -> DataFrame:
+    """Superhosts in every window of ``days`` scan days: how many, who joined or left, and the diversity threshold.
+
+    Windows start on each scan day that leaves room for a whole one. Distinct
+    (host, port) and (host, service) pairs of a day are taken first and then belong
+    to up to ``days`` windows, so repeated rows are not multiplied.
+    """
+    last = obs.select(F.max("scan_date")).scalar()
+    starts = obs.select(F.col("scan_date").alias("window_start")).distinct().where(F.date_add("window_start", days - 1) <= last)
+    daily = obs.select("host_ip", "port", "service", "scan_date").distinct().select(
+        "host_ip", "port", "service", F.explode(F.expr(f"sequence(date_sub(scan_date, {days - 1}), scan_date)")).alias("window_start"))
+    hosts = materialize(host_profile(daily.join(starts, "window_start", "left_semi"), ("window_start", "host_ip")))
+    supers = hosts.where(F.col("open_port_count") >= min_ports)
+    limits = supers.groupBy("window_start").agg(F.percentile("service_to_port_ratio", q).alias("ratio_threshold"))
+    flagged = supers.join(limits, "window_start").groupBy("window_start", "ratio_threshold").agg(
+        F.count("*").alias("superhosts"), F.count_if(F.col("service_to_port_ratio") > F.col("ratio_threshold")).alias("high"))
+    order = Window.orderBy("window_start")
+    windows = hosts.groupBy("window_start").agg(F.count("*").alias("hosts")).withColumn("previous", F.lag("window_start").over(order))
+    earlier = supers.select("host_ip", F.col("window_start").alias("previous"))
+    stayed = (supers.select("host_ip", "window_start").join(windows.select("window_start", "previous"), "window_start")
+              .join(earlier, ["host_ip", "previous"]).groupBy("window_start").agg(F.count("*").alias("stayed")))
+    counted = windows.join(flagged, "window_start", "left").join(stayed, "window_start", "left").fillna(0, ["superhosts", "high", "stayed"])
+    changed = F.col("previous").isNotNull()
+    return counted.select(
+        "window_start", F.date_add("window_start", days - 1).alias("window_end"), "hosts", "superhosts",
+        F.when(changed, F.col("superhosts") - F.col("stayed")).alias("joined"),
+        F.when(changed, F.lag("superhosts").over(order) - F.col("stayed")).alias("left_hosts"),
+        "ratio_threshold", F.col("high").alias("high_diversity_hosts"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlens.functions.ports import COMMON_PORTS
 from scanlens.operators import profiles as P
 from scanlens.sources.tables import read_table
 
@@ -21,9 +22,9 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_observations")
 
 
-def host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_profiles(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Scan-week profile of every host."""
-    return P.host_profile(P.scan_window(observations(spark, data_dir)))
+    return P.host_profile(P.scan_window(observations(spark, data_dir), *week))
 
 
 HOST_PROFILES_SQL = f"""
@@ -33,9 +34,9 @@ GROUP BY host_ip
 """
 
 
-def superhost_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def superhost_diversity(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Superhosts flagged for a service-to-port ratio above the 80th percentile."""
-    return P.superhost_diversity(observations(spark, data_dir))
+    return P.superhost_diversity(observations(spark, data_dir), week=week)
 
 
 SUPERHOST_DIVERSITY_SQL = f"""
@@ -51,9 +52,9 @@ FROM sup, thr
 """
 
 
-def deployment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_profiles(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Containerized and Non-Containerized (host, OS, organisation) groups."""
-    return P.deployment_profiles(observations(spark, data_dir)).select(
+    return P.deployment_profiles(observations(spark, data_dir), week=week).select(
         "host_ip", "os_name", "organization_name", "open_port_count", "service_diversity",
         "unknown_service_count", "service_to_port_ratio", "deployment_type")
 
@@ -79,9 +80,9 @@ FROM d WHERE deployment_type <> 'Other'
 """
 
 
-def deployment_type_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_type_means(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Mean profile measures per deployment type."""
-    return P.profile_means(P.deployment_profiles(observations(spark, data_dir)), "deployment_type")
+    return P.profile_means(P.deployment_profiles(observations(spark, data_dir), week=week), "deployment_type")
 
 
 _MEANS_SQL = """count(*) AS profiles,
@@ -95,9 +96,9 @@ FROM d WHERE deployment_type <> 'Other' GROUP BY deployment_type
 """
 
 
-def deployment_fallback_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_fallback_means(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Means per class of the 120-port rule, for profiles without a label."""
-    prof = P.host_profile(P.scan_window(observations(spark, data_dir)),
+    prof = P.host_profile(P.scan_window(observations(spark, data_dir), *week),
                           ("host_ip", "os_name", "organization_name"))
     return P.fallback_means(prof)
 
@@ -110,11 +111,11 @@ SELECT deployment_type, {_MEANS_SQL} FROM d GROUP BY deployment_type
 """
 
 
-def country_profile_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_profile_means(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Mean profile measures of classified groups per host country."""
     obs = observations(spark, data_dir)
-    profiles = P.deployment_profiles(obs)
-    countries = P.host_country(P.scan_window(obs))
+    profiles = P.deployment_profiles(obs, week=week)
+    countries = P.host_country(P.scan_window(obs, *week))
     return P.profile_means(profiles.join(countries, "host_ip"), "geo_country")
 
 
@@ -131,14 +132,12 @@ FROM d JOIN geo USING (host_ip) WHERE deployment_type <> 'Other' GROUP BY geo_co
 """
 
 
-def common_port_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_port_diversity(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Service diversity on the 40 common ports for hosts exposing 20 or more of them."""
-    return P.common_port_diversity(observations(spark, data_dir))
+    return P.common_port_diversity(observations(spark, data_dir), week=week)
 
 
-_COMMON_PORTS_SQL = ("21,22,23,25,53,80,110,111,135,139,143,161,389,443,445,465,514,993,995,1025,1080,"
-                     "1194,1433,1521,1723,1900,2049,3306,3389,5060,5432,5900,5985,5986,8000,8080,8443,8888,"
-                     "9200,10000")
+_COMMON_PORTS_SQL = ", ".join(map(str, COMMON_PORTS))
 
 _COMMON_DIVERSITY_CTE = f"""
 WITH r AS (SELECT * FROM service_observations WHERE {SCAN_WEEK_SQL} AND port IN ({_COMMON_PORTS_SQL})),
@@ -181,9 +180,9 @@ FROM s GROUP BY split
 """
 
 
-def superhost_service_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+def superhost_service_ports(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """First 30 superhost observations with their service-port pair and cloud type."""
-    return P.superhost_service_ports(observations(spark, data_dir))
+    return P.superhost_service_ports(observations(spark, data_dir), week=week)
 
 
 _SUPERHOST_ROWS_SQL = f"""
@@ -200,9 +199,9 @@ SELECT * FROM r ORDER BY host_ip NULLS LAST, port NULLS LAST, service NULLS LAST
 """
 
 
-def service_port_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_port_crosstab(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Superhost observations per service-port pair, cloud against non-cloud."""
-    return P.service_port_crosstab(observations(spark, data_dir))
+    return P.service_port_crosstab(observations(spark, data_dir), week=week)
 
 
 SERVICE_PORT_CROSSTAB_SQL = _SUPERHOST_ROWS_SQL + """
@@ -213,9 +212,9 @@ FROM r WHERE service_port_pair IS NOT NULL GROUP BY service_port_pair
 """
 
 
-def superhost_first_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
+def superhost_first_crossing(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """When each scan-week superhost first reached 50 distinct ports, by event time."""
-    return P.superhost_first_crossing(observations(spark, data_dir))
+    return P.superhost_first_crossing(observations(spark, data_dir), week=week)
 
 
 SUPERHOST_FIRST_CROSSING_SQL = f"""
@@ -229,26 +228,23 @@ SELECT host_ip, first_seen AS crossed_at, final_port_count FROM r WHERE rn = 50
 """
 
 
-def approx_ratio_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ratio_threshold(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Approximate 80th-percentile superhost ratio with the count above it."""
-    return P.approx_ratio_threshold(observations(spark, data_dir))
+    return P.approx_ratio_threshold(observations(spark, data_dir), week=week)
 
 
-def approx_distinct_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_ports(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """Sketch-based distinct-port estimate per scan-week host."""
-    return P.approx_distinct_ports(observations(spark, data_dir))
+    return P.approx_distinct_ports(observations(spark, data_dir), week=week)
 
 
 def observation_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Load the observations into the date-partitioned store, then rerun the same
-    load (which replaces the written days instead of appending), and return the
-    stored table."""
+    """Load the observations into the date-partitioned store and return the stored
+    table. A rerun replaces the written days instead of appending to them."""
     from scanlens.session import work_path
     from scanlens.sources.store import read_observations, write_observations
     path = store_path or work_path(spark, "observation_store")
-    obs = observations(spark, data_dir)
-    write_observations(obs, path)
-    write_observations(obs, path)
+    write_observations(observations(spark, data_dir), path)
     return read_observations(spark, path)
 
 
@@ -259,9 +255,9 @@ FROM service_observations
 """
 
 
-def host_daily_port_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_daily_port_churn(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
     """How each host's open ports change from one scan day to its next."""
-    return P.host_daily_port_churn(observations(spark, data_dir))
+    return P.host_daily_port_churn(observations(spark, data_dir), week=week)
 
 
 HOST_DAILY_PORT_CHURN_SQL = f"""
@@ -275,3 +271,46 @@ SELECT host_ip, scan_date, CAST(len(today) AS BIGINT) AS ports,
        CAST(len(list_filter(today, lambda x: list_contains(prev, x))) AS BIGINT) AS kept_ports
 FROM l
 """
+
+
+def superhost_network_summary(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK) -> DataFrame:
+    """Which operators run many-port hosts: superhosts and their observations per network and ASN."""
+    return P.superhost_network_summary(observations(spark, data_dir), week=week)
+
+
+SUPERHOST_NETWORK_SUMMARY_SQL = f"""
+WITH w AS (SELECT * FROM service_observations WHERE {SCAN_WEEK_SQL}),
+s AS (SELECT host_ip FROM w GROUP BY host_ip HAVING count(DISTINCT port) >= 50),
+n AS (SELECT whois_network, asn, count(DISTINCT w.host_ip) AS hosts, count(DISTINCT s.host_ip) AS superhosts,
+             count(s.host_ip) AS observations
+      FROM w LEFT JOIN s ON w.host_ip = s.host_ip GROUP BY whois_network, asn)
+SELECT whois_network, asn, hosts, superhosts, CAST(superhosts AS DOUBLE) / hosts AS superhost_share, observations,
+       CAST(observations AS DOUBLE) / (SELECT sum(observations) FROM n) AS observation_share
+FROM n WHERE superhosts > 0
+"""
+
+
+def superhost_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the superhost population changes from one seven-day window to the next."""
+    return P.superhost_week_trend(observations(spark, data_dir))
+
+
+SUPERHOST_WEEK_TREND_SQL = """
+WITH d AS (SELECT DISTINCT scan_date AS window_start FROM service_observations
+           WHERE scan_date + 6 <= (SELECT max(scan_date) FROM service_observations)),
+h AS (SELECT window_start, host_ip, count(DISTINCT port) AS ports, count(DISTINCT service) AS services
+      FROM d JOIN service_observations ON scan_date BETWEEN window_start AND window_start + 6 GROUP BY ALL),
+s AS (SELECT *, services::DOUBLE / ports AS ratio FROM h WHERE ports >= 50),
+t AS (SELECT window_start, quantile_cont(ratio, 0.8) AS ratio_threshold FROM s GROUP BY ALL),
+w AS (SELECT window_start, lag(window_start) OVER (ORDER BY window_start) AS previous FROM d),
+j AS (SELECT w.window_start, s.host_ip FROM w JOIN s USING (window_start)),
+p AS (SELECT w.window_start, s.host_ip FROM w JOIN s ON s.window_start = w.previous)
+SELECT w.window_start, w.window_start + 6 AS window_end,
+  (SELECT count(*) FROM h WHERE h.window_start = w.window_start) AS hosts,
+  (SELECT count(*) FROM s WHERE s.window_start = w.window_start) AS superhosts,
+  CASE WHEN previous IS NOT NULL THEN (SELECT count(*) FROM (FROM j EXCEPT FROM p) x WHERE x.window_start = w.window_start) END AS joined,
+  CASE WHEN previous IS NOT NULL THEN (SELECT count(*) FROM (FROM p EXCEPT FROM j) x WHERE x.window_start = w.window_start) END AS left_hosts,
+  ratio_threshold,
+  (SELECT count(*) FROM s WHERE s.window_start = w.window_start AND ratio > t.ratio_threshold) AS high_diversity_hosts
+FROM w LEFT JOIN t USING (window_start)
+"""
