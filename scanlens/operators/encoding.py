@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlens.functions.network import ipv4_to_long
@@ -120,29 +120,34 @@ def folded_values(obs: DataFrame, min_count: int, fields: Mapping[str, str] = DI
     return counts.where((F.col("row_count") < min_count) | F.col("value").isin(*RESERVED))
 
 
-def dictionary_map(code_maps: DataFrame, field: str) -> Column:
-    """The field's value -> code map as a scalar subquery (the dictionary is small and fixed)."""
-    entries = code_maps.where(F.col("field") == F.lit(field)).select(
-        F.map_from_entries(F.collect_list(F.struct("value", "code"))).alias("m"))
-    return entries.scalar()
+def with_codes(df: DataFrame, code_maps: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Add the dictionary code of source columns: field -> (source, output name).
 
-
-def encode(value: Column, mapping: Column) -> Column:
-    """Code of ``value``: 0 when null or empty, the listed code, else 1 (rare or unseen)."""
-    return (F.when(value.isNull() | (value == F.lit("")), F.lit(0))
-            .otherwise(F.coalesce(F.try_element_at(mapping, value), F.lit(1))))
+    A null or empty value gives 0, a listed one its code, any other 1. Values folded
+    into OTHER have code 1 anyway, so only the kept ones are joined; adaptive
+    execution broadcasts them when they are few.
+    """
+    for field, (source, name) in columns.items():
+        kept = code_maps.where((F.col("field") == F.lit(field)) & (F.col("code") != 1)).select(
+            F.col("value").alias("_value"), F.col("code").alias("_code"))
+        value = F.col(source)
+        df = (df.join(kept, value == F.col("_value"), "left")
+              .withColumn(name, F.when(value.isNull() | (value == F.lit("")), F.lit(0)).otherwise(F.coalesce("_code", F.lit(1))))
+              .drop("_value", "_code"))
+    return df
+
+
+CATEGORY_CODES = {
+    "location_country_code": ("country_code", "location_country_code_encoded"),
+    "whois_organization": ("organization_name", "whois_organization_encoded"),
+    "whois_network": ("whois_network", "whois_network_encoded"),
+}
 
 
 def apply_dictionaries(obs: DataFrame, code_maps: DataFrame) -> DataFrame:
     """Encode service, country, organisation and network of every observation."""
-    maps = {f: dictionary_map(code_maps, f) for f in DICTIONARY_FIELDS}
-    return obs.select(
-        "host_ip", "port", "scan_date",
-        encode(F.col("service"), maps["service_names"]).alias("service_code"),
-        encode(F.col("country_code"), maps["location_country_code"]).alias("location_country_code_encoded"),
-        encode(F.col("organization_name"), maps["whois_organization"]).alias("whois_organization_encoded"),
-        encode(F.col("whois_network"), maps["whois_network"]).alias("whois_network_encoded"),
-    )
+    coded = with_codes(obs, code_maps, {"service_names": ("service", "service_code"), **CATEGORY_CODES})
+    return coded.select("host_ip", "port", "scan_date", "service_code", *[name for _, name in CATEGORY_CODES.values()])
 
 
 TRAINING_COLUMNS = ("host_ip", "location_country_code_encoded", "whois_organization_encoded",
@@ -151,16 +156,6 @@ FEATURE_COLUMNS = ("location_country_code_encoded", "whois_organization_encoded"
                    "whois_network_encoded", "port", "ipv4")
 
 
-def _encoded_categories(code_maps: DataFrame) -> list[Column]:
-    return [
-        encode(F.col("country_code"), dictionary_map(code_maps, "location_country_code"))
-        .alias("location_country_code_encoded"),
-        encode(F.col("organization_name"), dictionary_map(code_maps, "whois_organization"))
-        .alias("whois_organization_encoded"),
-        encode(F.col("whois_network"), dictionary_map(code_maps, "whois_network")).alias("whois_network_encoded"),
-    ]
-
-
 def service_training_table(obs: DataFrame, code_maps: DataFrame) -> DataFrame:
     """One row per (host, port): encoded categories, port, numeric address, service label.
 
@@ -174,11 +169,8 @@ def service_training_table(obs: DataFrame, code_maps: DataFrame) -> DataFrame:
         F.min("organization_name").alias("organization_name"),
         F.min("whois_network").alias("whois_network"),
     )
-    return pairs.select(
-        "host_ip", *_encoded_categories(code_maps), "port",
-        ipv4_to_long(F.col("host_ip")).alias("ipv4"),
-        encode(F.col("service"), dictionary_map(code_maps, "service_names")).alias("label"),
-    )
+    coded = with_codes(pairs, code_maps, {**CATEGORY_CODES, "service_names": ("service", "label")})
+    return coded.withColumn("ipv4", ipv4_to_long(F.col("host_ip"))).select(*TRAINING_COLUMNS)
 
 
 def padded_service_training_table(obs: DataFrame, code_maps: DataFrame,
@@ -197,7 +189,6 @@ def padded_service_training_table(obs: DataFrame, code_maps: DataFrame,
         F.min("organization_name").alias("organization_name"),
         F.min("whois_network").alias("whois_network"),
     )
-    padding = hosts.select("*", F.explode(F.array_except(common, F.col("have"))).alias("port")).select(
-        "host_ip", *_encoded_categories(code_maps), "port",
-        ipv4_to_long(F.col("host_ip")).alias("ipv4"), F.lit(0).alias("label"))
+    padding = (with_codes(hosts, code_maps, CATEGORY_CODES).withColumn("port", F.explode(F.array_except(common, F.col("have"))))
+               .withColumn("ipv4", ipv4_to_long(F.col("host_ip"))).withColumn("label", F.lit(0)).select(*TRAINING_COLUMNS))
     return service_training_table(obs, code_maps).unionByName(padding)

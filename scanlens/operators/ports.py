@@ -13,6 +13,7 @@ from scanlens.functions.ports import (
     bucket_count, bucketize_ports, port_class, port_entropy, port_set, zip_ports_transports,
 )
 from scanlens.functions.services import count_service, udp_ratio, unique_services
+from scanlens.session import materialize
 
 RECORD_KEY = ("file_name", "line_no")
 
@@ -89,13 +90,19 @@ def protocol_by_port_range(spark: SparkSession, flat: DataFrame, width: int = 10
 
 def service_port_ratios(flat: DataFrame, top_n: int = 50) -> DataFrame:
     """Per record and service: occurrences over the raw port-list length, for the
-    ``top_n`` services present on most records (ties: name ascending)."""
-    records = flat.where(F.size("ports") > 0).select(*RECORD_KEY, "ports", "service_names")
-    per_name = (records.select(*RECORD_KEY, F.size("ports").alias("n_ports"),
-                               F.explode("service_names").alias("service_name"))
-                .where(F.col("service_name").isNotNull())
-                .groupBy(*RECORD_KEY, "service_name")
-                .agg(F.count(F.lit(1)).alias("occurrences"), F.first("n_ports").alias("n_ports")))
+    ``top_n`` services present on most records (ties: name ascending).
+
+    A record's names are sorted, and the length of each run of equal names is its
+    count, so nothing is shuffled to count them.
+    """
+    records = flat.where(F.size("ports") > 0).select(*RECORD_KEY, F.size("ports").alias("n_ports"),
+                                                     F.array_sort("service_names").alias("names"))
+    ends = F.filter(F.transform("names", lambda name, i: F.struct(name.alias("service_name"), i.alias("last"))),
+                    lambda e: e["service_name"].isNotNull() & ~e["service_name"].eqNullSafe(F.get("names", e["last"] + 1)))
+    counted = records.withColumn("ends", ends).select(*RECORD_KEY, "n_ports", F.inline(F.transform(
+        "ends", lambda e, i: F.struct(e["service_name"], (e["last"] - F.coalesce(F.get("ends", i - 1)["last"], F.lit(-1)))
+                                      .alias("occurrences")))))
+    per_name = materialize(counted)
     top = (per_name.groupBy("service_name").agg(F.count(F.lit(1)).alias("records"))
            .orderBy(F.col("records").desc(), F.col("service_name").asc()).limit(top_n))
     kept = per_name.join(F.broadcast(top.select("service_name")), "service_name", "left_semi")
@@ -163,7 +170,7 @@ def ports_per_host_histogram(spark: SparkSession, features: DataFrame, bins: int
     def edge(i: Column, step: Column) -> Column:
         return F.pow(F.lit(10.0), i.cast("double") * step)
 
-    top = by_n.agg(F.max("n").alias("m")).select(step_of(F.col("m")).alias("step"))
+    top = by_n.agg(F.coalesce(F.max("n"), F.lit(0)).alias("m")).select(step_of(F.col("m")).alias("step"))
     grid = top.select("step", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     with_step = by_n.withColumn("step", step_of(F.max("n").over(Window.partitionBy())))
     x = F.col("n").cast("double")

@@ -10,12 +10,12 @@ from scanlens.operators import ports as PO
 from scanlens.operators.splits import exact_split, hash_rank
 from scanlens.session import materialize, work_path
 from scanlens.sources import scan_lines as SL
-from scanlens.sources.tables import read_table, spread
+from scanlens.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return spread(read_table(spark, data_dir, "scan_lines"))
+    return read_table(spark, data_dir, "scan_lines")
 
 
 def flat_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +70,16 @@ def sample_files(lines: DataFrame, pct: float = 5.0, seed: int = 42) -> DataFram
     return ranked.where(F.col("_rank") <= keep).select("file_name", "lines")
 
 
-def sampled_lines(lines: DataFrame, pct: float = 5.0, seed: int = 42) -> DataFrame:
-    """The lines of the sampled files, ready for ingest unchanged."""
-    return lines.join(sample_files(lines, pct, seed).select("file_name"), "file_name", "left_semi")
+def scan_file_sample(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """A seeded 5% sample of whole export files with their line counts.
 
-
-def scan_file_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded 5% sample of whole export files with their line counts."""
-    return sample_files(_lines(spark, data_dir))
+    The lines of the chosen files are ingested like any others; their flat host
+    table is stored at ``out_path``.
+    """
+    lines = _lines(spark, data_dir)
+    chosen = materialize(sample_files(lines))
+    write_flat_hosts(SL.flat_hosts(lines.join(chosen, "file_name", "left_semi")), out_path or work_path(spark, "sampled_hosts"))
+    return chosen
 
 
 def host_port_features(spark: SparkSession, data_dir: str) -> DataFrame:

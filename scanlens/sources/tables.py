@@ -100,13 +100,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the scan tables from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all task slots when the scan produced fewer
-    partitions than that (a small file in one row group is read by one task).
-
-    Large inputs already arrive in many splits and are returned unchanged, so
-    the extra shuffle only ever moves small inputs.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -3,16 +3,22 @@ splits and samples, streaming restarts, trial-log merges and plan shapes."""
 
 from __future__ import annotations
 
+import glob
 import math
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from scanlens.operators import trials as TR
+from scanlens.operators.ports import ports_per_host_histogram
+from scanlens.operators.splits import exact_split
 from scanlens.plans import buckets, observations, scans, services, trials
+from scanlens.sources.store import read_folded_values, read_observations, write_dictionaries, write_observations
 from scanlens.streaming import jobs as streams
+from scanlens.streaming.sinks import read_latest, write_batch_folder
 from tests.conftest import data_root, duck
 
 
@@ -65,8 +71,10 @@ def test_stratified_split_keeps_class_counts(spark, sf):
 
 def test_keep_seen_labels_laws(spark, sf):
     kept = services.keep_seen_labels(spark, sf)
-    assert kept.count() > 0
-    assert kept.select("host_ip", "port").distinct().count() == kept.count()
+    split = exact_split(services.training_table(spark, sf), ["host_ip", "port"]).select("host_ip", "port", "label", "split")
+    trained = {r["label"] for r in split.where("split = 'train'").select("label").distinct().collect()}
+    want = split.where((F.col("split") == "validation") & F.col("label").isin(trained)).drop("split")
+    assert kept.count() == want.count() > 0 and kept.exceptAll(want).count() == 0
 
 
 def test_file_sample_size_and_counts(spark, sf):
@@ -77,27 +85,47 @@ def test_file_sample_size_and_counts(spark, sf):
     assert all(files[r["file_name"]] == r["lines"] for r in sample)
 
 
-def test_streaming_ingest_restart_adds_nothing(spark, sf):
-    base = tempfile.mkdtemp(prefix="stream-")
-    first = streams.streaming_scan_ingest(spark, sf, base)
-    n = first.count()
-    again = streams.streaming_scan_ingest(spark, sf, base)
-    assert again.count() == n == scans.flat_hosts(spark, sf).count()
-    quarantined = spark.read.parquet(f"{base}/quarantine").count()
-    assert quarantined == scans.scan_ingest_audit(spark, sf).agg(F.sum(F.col("malformed") + F.col("no_ip"))).first()[0]
+@pytest.fixture()
+def growing(spark, sf, tmp_path):
+    """A folder whose tables are folders of part files, and a function that adds the second half of the parts."""
+    parts = {name: spark.read.parquet(f"{sf}/{name}.parquet").repartition(6) for name in ("service_observations", "scan_lines")}
+    for name, rows in parts.items():
+        rows.write.parquet(str(tmp_path / "all" / f"{name}.parquet"))
+        os.makedirs(tmp_path / "seen" / f"{name}.parquet")
 
+    def add(first, last):
+        for name in parts:
+            for file in sorted(glob.glob(str(tmp_path / "all" / f"{name}.parquet" / "part-*")))[first:last]:
+                shutil.copy(file, tmp_path / "seen" / f"{name}.parquet")
+    add(0, 3)
+    return str(tmp_path / "seen"), lambda: add(3, 6)
 
-def test_streaming_profiles_equal_batch(spark, sf):
-    base = tempfile.mkdtemp(prefix="profiles-")
-    stream = streams.streaming_host_profiles(spark, sf, base)
-    batch = observations.host_profiles(spark, sf)
-    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
-
-def test_streaming_first_crossing_equals_batch(spark, sf):
-    stream = streams.streaming_first_crossing(spark, sf, tempfile.mkdtemp(prefix="crossing-"))
-    batch = observations.superhost_first_crossing(spark, sf)
-    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+@pytest.mark.parametrize("stream,batch", [
+    (streams.streaming_scan_ingest, scans.flat_hosts),
+    (streams.streaming_host_profiles, observations.host_profiles),
+    (streams.streaming_first_crossing, observations.superhost_first_crossing),
+])
+def test_streams_follow_a_growing_table(spark, growing, tmp_path, stream, batch):
+    """One file in each batch, rows of all days in each file, a stop, and new files before the restart."""
+    folder, add_files = growing
+    base = str(tmp_path / "stream")
+    for step in range(3):
+        got, want = stream(spark, folder, base, bytes_per_batch=1), batch(spark, folder)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
+        if step == 0:
+            add_files()
+    assert len(os.listdir(f"{base}/checkpoint/commits")) >= 6
+
+
+def test_an_interrupted_batch_loses_nothing(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("b", 2)]]):
+        write_batch_folder(spark.createDataFrame(rows, "k string, v int"), path, batch_id)
+    shutil.rmtree(f"{path}/batch_id=1")
+    assert {tuple(r) for r in read_latest(spark, path, ["k"]).collect()} == {("a", 1), ("b", 1)}
+    write_batch_folder(spark.createDataFrame([("b", 2)], "k string, v int"), path, 1)
+    assert {tuple(r) for r in read_latest(spark, path, ["k"]).collect()} == {("a", 1), ("b", 2)}
 
 
 def test_resume_state_and_configs(spark, sf):
@@ -136,12 +164,35 @@ def test_append_trials_is_idempotent(spark, sf):
     assert new["timestamp"] == "2025-06-02 00:00:00"
 
 
-def test_observation_store_rerun_replaces(spark, sf):
-    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "obs")
-    stored = observations.observation_store(spark, sf, path)
+def test_observation_store_replaces_only_the_written_days(spark, sf, tmp_path):
+    path = str(tmp_path / "store")
     obs = observations.observations(spark, sf)
-    assert stored.count() == obs.count()
-    assert stored.exceptAll(obs).count() == 0
+    observations.observation_store(spark, sf, path)
+    day = obs.where("scan_date = '2025-04-03'")
+    write_observations(day.limit(100), path)
+    assert read_observations(spark, path).count() == obs.count() - day.count() + 100
+    stored = observations.observation_store(spark, sf, path)
+    assert stored.count() == obs.count() and stored.exceptAll(obs).count() == 0
+
+
+def test_another_scan_week(spark, sf):
+    days = ("2025-03-30", "2025-04-01")
+    got = observations.host_profiles(spark, sf, days)
+    want = duck(sf).execute(observations.HOST_PROFILES_SQL.replace("2025-04-01", "x").replace("2025-04-07", days[1]).replace("x", days[0]))
+    assert got.count() == len(want.fetchall()) > 0
+    assert observations.superhost_diversity(spark, sf, ("2024-01-01", "2024-01-02")).count() == 0
+
+
+def test_folded_values_with_line_breaks_load_back(spark, tmp_path):
+    maps = spark.createDataFrame([("f", "", 0), ("f", "OTHER", 1), ("f", "a\nb", 1), ("f", "kept", 2)], "field string, value string, code int")
+    write_dictionaries(maps, str(tmp_path))
+    assert [tuple(r) for r in read_folded_values(spark, str(tmp_path)).collect()] == [("f", "a\nb")]
+
+
+def test_histogram_without_ports_has_edges(spark):
+    empty = spark.createDataFrame([(0,)], "num_ports_active int")
+    rows = ports_per_host_histogram(spark, empty).collect()
+    assert len(rows) == 99 and all((r["lower"], r["upper"], r["host_count"]) == (1.0, 1.0, 0) for r in rows)
 
 
 def test_feature_table_shape(spark, sf):
