@@ -15,7 +15,7 @@ from scanlens.llm.near_duplicates import drop_near_duplicates
 from scanlens.llm.packing import pack_documents
 from scanlens.llm.quality import drop_low_quality
 from scanlens.llm.surrogates import replace_private
-from scanlens.session import work_path
+from scanlens.session import share_package, work_path
 
 SURROGATE_KEY = "change this key"
 
@@ -56,6 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder; each result is written and read again."""
+    share_package(spark)
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         path = work_path(spark, "corpus", name)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlens.session import materialize
+from scanlens.session import materialize, share_package
 
 SALTS = 64
 
 
 def documents(spark, data_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table of a folder, reduced to the named columns."""
+    share_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet").select(*columns)
 
 
