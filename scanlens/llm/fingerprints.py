@@ -21,7 +21,7 @@ def with_fingerprint(rows: DataFrame, text_col: str, out_col: str) -> DataFrame:
     hashed once. The leading bits of the hash choose a bin, and each bin keeps its
     smallest hash. An empty bin copies the filled bin that comes first in an order
     drawn for that bin alone, which is optimal densification. Of each bin only the
-    lowest eight bits are stored. Null counts as empty text.
+    lowest eight bits are stored, as a signed byte. Null counts as empty text.
     """
     names = ["_words", "_hashes", "_least", "_bins"]
     words = F.filter(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -37,10 +37,10 @@ def with_fingerprint(rows: DataFrame, text_col: str, out_col: str) -> DataFrame:
     def value(i: Column) -> Column:
         at = F.array_position("_bins", i)
         drawn = F.array_min(F.transform("_least", lambda h: F.shiftleft(F.hash(i, _bin(h)).cast("long"), 8).bitwiseOR(_low(h))))
-        return F.when(at > 0, _low(F.get("_least", (at - 1).cast("int")))).otherwise(_low(drawn)).cast("int")
+        return F.when(at > 0, _low(F.get("_least", (at - 1).cast("int")))).otherwise(_low(drawn))
 
-    full = F.when(F.size("_bins") > 0, F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), value))
-    return step.withColumn(out_col, F.coalesce(full, F.array().cast("array<int>"))).drop(*names)
+    full = F.when(F.size("_bins") > 0, F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: (value(i) - 128).cast("tinyint")))
+    return step.withColumn(out_col, F.coalesce(full, F.array().cast("array<tinyint>"))).drop(*names)
 
 
 def _bin(h: Column) -> Column:
@@ -65,7 +65,7 @@ def similarity(a: str, b: str) -> Column:
 
 def as_text(fingerprint: str) -> Column:
     """The packed bytes of a fingerprint as hexadecimal text."""
-    return F.array_join(F.transform(fingerprint, lambda v: F.lpad(F.hex(v), 2, "0")), "")
+    return F.array_join(F.transform(fingerprint, lambda v: F.lpad(F.hex(v.cast("int") + 128), 2, "0")), "")
 
 
 def successors(ids: DataFrame, id_col: str) -> DataFrame:
