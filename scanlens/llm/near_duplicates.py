@@ -88,8 +88,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     compared = materialize(_compared(stars, candidates))
     linked = components(compared.where(_alike(percent)))
-    more = _compared(_open_pairs(compared, candidates, linked, percent), candidates).where(_alike(percent))
-    roots = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more.select("a", "b")))
+    more = _missed_links(compared, candidates, linked, percent)
+    roots = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     reached = (sets.select("id", "n", "digest").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("root", F.coalesce("root", "id")))
@@ -99,41 +99,47 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the sizes of their full sets and of what they share."""
+    """Pairs (a, b) with the sizes of their full sets and of what they share, and what only one of them has."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), F.size(F.array_intersect("of_a", "of_b")).alias("both"))
+    return (pairs.join(left, "a").join(right, "b")
+            .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
+                    F.array_except("of_a", "of_b").alias("extra"), F.array_except("of_b", "of_a").alias("lacks"))
+            .withColumn("both", F.col("n_a") - F.size("extra")))
 
 
 def _alike(percent: int, both: str = "both") -> Column:
     return F.expr(f"100 * {both} >= {percent} * (n_a + n_b - {both})")
 
 
-def _open_pairs(compared: DataFrame, sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """Pairs that met the same pivot, lie in different components and can still be alike.
+def _missed_links(compared: DataFrame, sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that met the same pivot but lie in different components.
 
-    A set consists of what it shares with the pivot (``core``), shingles that no
-    other candidate has, and the ``rest``. Two sets share at most the smaller core
-    and the smaller rest, which rules out nearly all pairs of a large group. Around
-    each pivot the sets outside the largest component meet all others.
+    Around each pivot the sets outside the largest component meet all others. What
+    each has more and less than the pivot gives the exact similarity of two sets, so
+    the join only puts out links and no full set is sent again. Shingles that no
+    other candidate has are in no intersection; sets with too many drop out first.
     """
     own = (sets.select("id", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
            .where("holders = 1").groupBy("id").agg(F.count("*").alias("own")))
-    around = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("n_a").alias("n"), F.col("both").alias("core"))
-    pivots = compared.select(F.col("b").alias("id"), F.col("b").alias("pivot"), F.col("n_b").alias("n"), F.col("n_b").alias("core"))
-    members = (around.unionByName(pivots.distinct()).join(own, "id", "left")
+    around = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("n_a").alias("n"), F.col("both").alias("core"), "extra", "lacks")
+    pivots = compared.select(F.col("b").alias("id"), F.col("b").alias("pivot"), F.col("n_b").alias("n"), F.col("n_b").alias("core")).distinct()
+    nothing = F.array().cast("array<bigint>")
+    pivots = pivots.withColumn("extra", nothing).withColumn("lacks", nothing)
+    members = (around.unionByName(pivots).join(own, "id", "left")
                .join(linked.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", "pivot", "n", "core", F.greatest(F.lit(0), F.expr("n - core - coalesce(own, 0)")).alias("rest"),
+               .select("id", "pivot", "n", "core", "extra", "lacks", F.greatest(F.lit(0), F.expr("n - core - coalesce(own, 0)")).alias("rest"),
                        F.coalesce("root", "id").alias("root"))
                .where(100 * (F.col("core") + F.col("rest")) >= percent * F.col("n")))
     members = with_group_stats(members, ["pivot", "root"], "id", size=("sum", F.lit(1)))
     members = materialize(with_group_stats(members, ["pivot"], "id", top=("max", F.struct("size", "root"))))
-    a, b = (members.select("pivot", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "n", "core", "rest")], *more)
+    a, b = (members.select("pivot", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "n", "core", "rest", "extra", "lacks")], *more)
             for side, more in (("a", ["top"]), ("b", [])))
     most = "(least(core_a, core_b) + least(rest_a, rest_b))"
-    return (a.where("root_a <> top.root").join(b, "pivot").where((F.col("root_a") != F.col("root_b")) & _alike(percent, most))
+    both = ("(core_a - size(lacks_b) + size(array_intersect(lacks_a, lacks_b)) + size(array_intersect(extra_a, extra_b)))")
+    return (a.where("root_a <> top.root").join(b, "pivot")
+            .where((F.col("root_a") != F.col("root_b")) & _alike(percent, most) & _alike(percent, both))
             .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct())
 
 
