@@ -23,8 +23,8 @@ from scanlens.llm.groups import documents
 #: The pre-tokenisation pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SHORT_BYTES = 64
-BATCH_CHARS = 1 << 20
-CACHED_WORDS = 400_000
+BATCH_CHARS = 1 << 22
+CACHED_WORDS = 1_000_000
 NO_RANK = np.iinfo(np.int64).max
 
 
