@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scanlens.llm.groups import documents
 
-SAMPLE_PER_CLASS = 6000
+SAMPLE_PER_CLASS = 3000
 DICTIONARY_BYTES = 1_000_000
 LEVEL = 7
 SMOOTHING = 32
