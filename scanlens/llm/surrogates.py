@@ -18,6 +18,25 @@ from scanlens.session import materialize
 
 MALE = "Mr|Herr|Monsieur|Señor|[Гг]осподин"
 FEMALE = "Mrs|Ms|Frau|Madame|Señora|[Гг]оспожа"
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+SPACE = r"[ \u00a0\u202f]"
+#: What may stand between two digits of a phone number.
+GAP = rf"{SPACE}?[)/.-]?{SPACE}?\(?"
+DATE = r"\d\d?[./-]\d\d?[./-](?:\d\d?[./-]\d\d?[./-])?\d{4}(?!\d)"
+#: Plans with a fixed count of digits come first, so that another number behind the phone number stays.
+PHONES = [
+    # International: 10 digits after +1, 9 after +33 and +34, otherwise 8 to 15 in all.
+    rf"(?<![\w+])(?:\+|00)(?:1(?:{GAP}\d){{10}}|3[34](?:{GAP}0)?{GAP}[1-9](?:{GAP}\d){{8}}|(?!1|3[34])[2-9](?:{GAP}\d){{7,14}})(?!\w)",
+    # French: 10 digits in pairs.
+    rf"(?<![\w.+/-])(?!{DATE})0[1-9](?:(?:{SPACE}|[.-])?\d\d){{4}}(?!\w)",
+    # Spanish: 9 digits in groups of two and three, but no amounts.
+    rf"(?<![\w.+-])(?<!\d(?:{SPACE}|,))(?:[6-9]\d\d(?:(?:{SPACE}|[.-])\d{{3}}){{2}}(?<!000)|[6-9]\d\d(?:(?:{SPACE}|[.-])\d\d){{3}}"
+    rf"|[89]\d(?:{SPACE}|[.-])\d{{3}}(?:(?:{SPACE}|[.-])\d\d){{2}})(?![.,]?\w|{SPACE}?[€$£%])",
+    # German, British and others with a leading zero: 9 to 12 digits.
+    rf"(?<![\w.+/-])(?!{DATE})\(?0[1-9](?:{GAP}\d){{7,10}}(?!\w)",
+    # American and others.
+    r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\w)",
+]
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,24}",
     "credential": r"(?<!\w)(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
@@ -26,7 +45,7 @@ PATTERNS = {
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}(?!\w)",
+    "phone": rf"(?=[+(\d])(?:{'|'.join(PHONES)})",
     "male": rf"(?<!\w)(?:{MALE})\.?\s\p{{Lu}}\p{{Ll}}+(?:\s\p{{Lu}}\p{{Ll}}+)?",
     "female": rf"(?<!\w)(?:{FEMALE})\.?\s\p{{Lu}}\p{{Ll}}+(?:\s\p{{Lu}}\p{{Ll}}+)?",
 }
@@ -34,7 +53,8 @@ ANY = "|".join(PATTERNS.values())
 #: What stays in front of the replaced part.
 HEADS = {
     "credential": r"^(?:AKIA|ASIA|gh[pousr]_|[^=:]+[=:]\s?[\"']?)", "card": r"^\d", "iban": r"^[A-Z]{2}",
-    "phone": r"^\+\d{1,3}(?=\D)[ .-]?", "male": rf"^(?:{MALE})\.?\s", "female": rf"^(?:{FEMALE})\.?\s",
+    "phone": rf"^(?:(?:\+|00){COUNTRY}(?:{SPACE}|[).-])*|1[ .-](?=\D*\d{{3}}\D*\d{{3}}\D*\d{{4}}$))?(?:\(?0(?:{SPACE}|[)/.-])*)*",
+    "male": rf"^(?:{MALE})\.?\s", "female": rf"^(?:{FEMALE})\.?\s",
 }
 GIVEN = {
     ("male", "latin"): ["Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Martin", "Oscar", "Simon", "Victor"],
@@ -112,8 +132,9 @@ def _with_surrogate(rows: DataFrame, key: str) -> DataFrame:
              .withColumn("body", body).withColumn("letters", F.when(F.col("body").rlike("^[0-9a-fA-F]+$"), 6).otherwise(26)))
 
     def other(c: Column, i: Column) -> Column:
-        value = _byte(F.char_length(F.regexp_replace(F.substring("body", F.lit(1), i), r"[^\p{L}\p{N}]", "")))
-        return (F.when(c.rlike(r"\d"), F.pmod(value, F.lit(10)).cast("string"))
+        place = F.char_length(F.regexp_replace(F.substring("body", F.lit(1), i), r"[^\p{L}\p{N}]", ""))
+        value, least = _byte(place), F.when((F.col("kind") == "phone") & (place == 0), 1).otherwise(0)
+        return (F.when(c.rlike(r"\d"), F.greatest(F.pmod(value, F.lit(10)), least).cast("string"))
                 .when(c.rlike(r"[a-z]"), F.char(97 + F.pmod(value, "letters")))
                 .when(c.rlike(r"[A-Z]"), F.char(65 + F.pmod(value, "letters"))).otherwise(c))
 
