@@ -58,6 +58,14 @@ def _encoding(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens=known.special)
 
 
+def _token_ids(text: str, content: bytes) -> np.ndarray:
+    """Ids of a text; the slower encoder takes those whose runs of white space exhaust the stack of the fast one."""
+    try:
+        return _encoding(content).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.frombuffer(vocabulary(content).encode([text])[0], "<u4")
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, tokens: int) -> DataFrame:
     """Tokenise (id, text) and end every document with id 0; rows (id, piece, start, length, ids_crc32).
 
@@ -67,11 +75,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, tokens: int) -> DataFram
     content = shared_file(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(content.value)
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(_token_ids(text or "", content.value), 0).astype("<u4")
                 edges = [0, *range(len(ids) % tokens or tokens, len(ids), tokens), len(ids)]
                 out += [(key, n, a, b - a, zlib.crc32(ids[a:b].tobytes())) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pd.DataFrame(out, columns=["id", "piece", "start", "length", "ids_crc32"])

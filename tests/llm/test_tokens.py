@@ -68,6 +68,13 @@ def test_packing_covers_every_token_within_limits(spark, odd_texts, tokenizer_pa
         assert len(sequences) <= sum(map(len, ids)) / 256 * 1.02 + 1
 
 
+def test_packing_takes_very_long_white_space(spark, tokenizer_path):
+    texts = ["a word" + " " * 1_200_000 + "and<|endoftext|>", "short"]
+    rows = pack_documents(table(spark, texts), tokenizer_path).collect()
+    lengths = [sum(r["length"] for r in rows if r["doc_id"] == i) for i in range(2)]
+    assert lengths == [len(ids) + 1 for ids in library_ids(tokenizer_path, texts)]
+
+
 def test_packing_an_empty_table(spark, tokenizer_path):
     assert pack_documents(table(spark, []), tokenizer_path).count() == 0
 
