@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens.llm.groups import documents
-from scanlens.llm.license_texts import NOTICES
+from scanlens.llm.license_texts import BODIES, NOTICES
 
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 GRAM = 3
 WINDOW = 3
 BAND = 8
 LEAST_COVERAGE = 0.8
+#: From this many words on, a text is measured without a band, but only where this share of its fingerprints occurs.
+BODY_WORDS = 400
+LEAST_HITS = 0.25
+#: Words that tell a licence from its relatives: numbers, and these.
+NAMING = re.compile(r"v?\d+(?:\.\d+)*|mit|apache|affero|lesser|library|mozilla|eclipse|cc0?|by(?:-[a-z]{2})+|attribution.*")
 
 
 def _words(text: str) -> np.ndarray:
-    words = WORD.findall(text.lower())
+    """Hashes of the words; version 3.0 equals version 3."""
+    words = [w[:-2] if w.endswith(".0") else w for w in WORD.findall(text.lower())]
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -45,10 +51,17 @@ class NoticeIndex:
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [name for name, _ in notices]
         self.words = [_words(text) for _, text in notices]
+        self.naming = [set(_words(" ".join(w for w in WORD.findall(text.lower()) if NAMING.fullmatch(w))).tolist()) for _, text in notices]
         self.places: dict[int, list[tuple[int, int]]] = {}
+        self.bodies: list[tuple[int, np.ndarray, np.ndarray]] = []
         for n, words in enumerate(self.words):
             grams = _grams(words)
-            for at in winnow(grams):
+            chosen = winnow(grams)
+            if len(words) >= BODY_WORDS:
+                keys, first, count = np.unique(grams[chosen], return_index=True, return_counts=True)
+                self.bodies.append((n, keys[count == 1], np.array(chosen)[first[count == 1]]))
+                continue
+            for at in chosen:
                 self.places.setdefault(int(grams[at]), []).append((n, at))
         self.keys = np.array(sorted(self.places), np.uint64)
 
@@ -56,31 +69,77 @@ class NoticeIndex:
         """Matches (name, coverage, start, end) in text order, in characters; of overlapping ones the longest."""
         words = _words(text)
         grams = _grams(words)
+        found = [*self._notices(words, grams), *self._bodies(words, grams)]
+        spans = [m.span() for m in WORD.finditer(text.lower())] if found else []
+        taken, out = np.zeros(len(words), bool), []
+        for matched, first, last, notice in sorted(found, key=lambda f: (-f[0], len(self.words[f[3]]), f[1], f[3])):
+            if not taken[first:last + 1].any():
+                taken[first:last + 1] = True
+                out.append((self.names[notice], matched / len(self.words[notice]), spans[first][0], spans[last][1]))
+        return sorted(out, key=lambda o: o[2])
+
+    def _notices(self, words: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Short notices (matched words, first, last, notice) that keep the words which name the licence."""
         if not len(self.keys) or not len(grams):
-            return []
+            return
         near = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
-        hits = np.flatnonzero(self.keys[near] == grams)
-        if not len(hits):
-            return []
         starts: dict[int, list[int]] = {}
-        for at in hits.tolist():
+        for at in np.flatnonzero(self.keys[near] == grams).tolist():
             for notice, place in self.places[int(grams[at])]:
                 begins = starts.setdefault(notice, [])
                 if not begins or min(abs(at - place - b) for b in begins[-4:]) > BAND:
                     begins.append(at - place)
-        found = []
         for notice, begins in starts.items():
             for begin in begins:
                 matched, first, last = align(self.words[notice], words, begin)
-                if matched >= LEAST_COVERAGE * len(self.words[notice]):
-                    found.append((matched, first, last, notice))
-        spans = [m.span() for m in WORD.finditer(text.lower())] if found else []
-        taken, out = np.zeros(len(words), bool), []
-        for matched, first, last, notice in sorted(found, key=lambda f: (-f[0], f[1], f[3])):
-            if not taken[first:last + 1].any():
-                taken[first:last + 1] = True
-                out.append((self.names[notice], matched / len(self.words[notice]), spans[first][0], spans[last][1]))
-        return sorted(out, key=lambda o: o[2])
+                if matched >= LEAST_COVERAGE * len(self.words[notice]) and self.naming[notice] <= set(words[first:last + 1].tolist()):
+                    yield matched, first, last, notice
+
+    def _bodies(self, words: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Whole licences (matched words, first, last, notice), wherever enough of their fingerprints lie together."""
+        for notice, keys, places in self.bodies:
+            if len(words) < LEAST_COVERAGE * len(self.words[notice]):
+                continue
+            near = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+            hits = np.flatnonzero(keys[near] == grams)
+            size, least = len(self.words[notice]), LEAST_HITS * len(keys)
+            if len(hits) < least:
+                continue
+            begins = np.sort(hits - places[near[hits]])
+            slack = size // 8
+            while len(begins) >= least:
+                together = np.searchsorted(begins, begins + slack, side="right") - np.arange(len(begins))
+                best = int(together.argmax())
+                if together[best] < least:
+                    break
+                begin = int(np.median(begins[best:best + together[best]]))
+                low = max(0, begin - slack)
+                matched, first, last = common_words(self.words[notice], words[low:begin + size + slack])
+                if matched >= LEAST_COVERAGE * size:
+                    yield matched, low + first, low + last, notice
+                begins = np.delete(begins, slice(best, best + together[best]))
+
+
+def common_words(notice: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """Longest common subsequence of two long word lists: (matched, first, last word), in the bits of one integer a step."""
+
+    def ends(a: list[int], b: list[int]) -> tuple[int, int]:
+        masks: dict[int, int] = {}
+        for i, word in enumerate(a):
+            masks[word] = masks.get(word, 0) | 1 << i
+        full = (1 << len(a)) - 1
+        row, most, end = full, 0, -1
+        for at, word in enumerate(b):
+            if mask := masks.get(word):
+                both = row & mask
+                row = (row + both | row - both) & full
+                if (matched := len(a) - row.bit_count()) > most:
+                    most, end = matched, at
+        return most, end
+
+    a, b = notice.tolist(), words.tolist()
+    matched, last = ends(a, b)
+    return matched, last - ends(a[::-1], b[last::-1])[1] if matched else 0, last
 
 
 def align(notice: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
@@ -111,10 +170,11 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     ``coverage`` is the share of the notice's words found in order, at least
     ``LEAST_COVERAGE``; ``start`` and ``end`` count characters. Case, punctuation
     and white space do not matter. A text may hold any number of notices; where
-    they overlap the longest counts. Null and empty texts, and texts without a
+    they overlap the longest counts. A short notice only counts with the words and
+    numbers that name its licence. Null and empty texts, and texts without a
     notice, give no row. The notices are a short list that each task indexes.
     """
-    wanted = NOTICES if notices is None else notices
+    wanted = NOTICES + BODIES if notices is None else notices
     kind = dict(docs.dtypes)[id_col]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
