@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -93,14 +94,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     A sequence holds at most ``tokens`` ids, ``max_documents`` pieces and
     ``max_attention`` as the sum of squared piece lengths (default: no further limit
-    than ``tokens`` implies; at least ``tokens`` squared, so that every piece fits).
+    than ``tokens`` implies). If a piece of ``tokens`` ids would exceed that sum,
+    documents are cut into pieces of its square root.
     Pieces are dealt by hash into groups of about ``GROUP_PIECES`` that are packed in
     parallel, which costs a sequence or so in thousands. Null and empty texts are a
     single id. Ids are unique integers; an empty table gives an empty result.
     """
-    capacity = np.array([tokens, max_documents or tokens, max(max_attention or 0, tokens**2)], float)
+    if max_attention is not None and max_attention < 1:
+        raise ValueError("max_attention must be at least 1")
+    attention = max_attention or tokens**2
+    capacity = np.array([tokens, max_documents or tokens, attention], float)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces = materialize(cut_documents(rows, tokenizer_path, tokens))
+    pieces = materialize(cut_documents(rows, tokenizer_path, min(tokens, math.isqrt(attention))))
     groups = pieces.count() // GROUP_PIECES + 1
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:

@@ -68,6 +68,18 @@ def test_packing_covers_every_token_within_limits(spark, odd_texts, tokenizer_pa
         assert len(sequences) <= sum(map(len, ids)) / 256 * 1.02 + 1
 
 
+@pytest.mark.parametrize("limit", [100**2, 300**2])
+def test_packing_keeps_the_attention_limit(spark, tokenizer_path, limit):
+    texts = [prose(i, 5 + 3 * i) for i in range(60)]
+    rows = pack_documents(table(spark, texts), tokenizer_path, tokens=256, max_attention=limit).collect()
+    squares, lengths = defaultdict(int), defaultdict(int)
+    for r in rows:
+        squares[r["sequence_id"]] += r["length"] ** 2
+        lengths[r["sequence_id"]] += r["length"]
+    assert max(squares.values()) <= limit and max(lengths.values()) <= 256
+    assert sum(lengths.values()) == sum(len(ids) + 1 for ids in library_ids(tokenizer_path, texts))
+
+
 def test_packing_takes_very_long_white_space(spark, tokenizer_path):
     texts = ["a word" + " " * 1_200_000 + "and<|endoftext|>", "short"]
     rows = pack_documents(table(spark, texts), tokenizer_path).collect()
