@@ -15,6 +15,7 @@ from scanlens.llm.groups import documents
 SAMPLE_PER_CLASS = 3000
 DICTIONARY_BYTES = 1_000_000
 LEVEL = 7
+BLOCK_BYTES = 1 << 12
 SMOOTHING = 32
 KEEP_FROM = 0.3
 
@@ -30,12 +31,15 @@ def saving(text: str | None, good: bytes, bad: bytes) -> float:
     """Bytes that the good dictionary saves over the bad one for each byte of text.
 
     ``SMOOTHING`` bytes are added to the length, as a few bytes say little about a
-    very short text; an empty one gives 0.
+    very short text; an empty one gives 0. Every block of ``BLOCK_BYTES`` is compressed
+    on its own, as a long text would otherwise serve as its own dictionary.
     """
     raw = (text or "").encode()
     if not raw:
         return 0.0
-    return (len(_compressor(bad).compress(raw)) - len(_compressor(good).compress(raw))) / (len(raw) + SMOOTHING)
+    blocks = [raw[i:i + BLOCK_BYTES] for i in range(0, len(raw), BLOCK_BYTES)]
+    saved = sum(len(_compressor(bad).compress(block)) - len(_compressor(good).compress(block)) for block in blocks)
+    return saved / (len(raw) + SMOOTHING)
 
 
 def _dictionary(texts: list[str]) -> bytes:

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from scanlens.llm.language import with_language
-from scanlens.llm.quality import with_quality
+from scanlens.llm.quality import saving, with_quality
 from tests.llm.conftest import table
 
 
@@ -29,6 +29,13 @@ def test_quality_separates_held_out_noise(spark):
     assert with_quality(docs.limit(0), labels).count() == 0
 
 
+def test_quality_does_not_fade_with_length():
+    phrases = [sentence(i, ["the", "and", "ing", "er", "on", "st"], 12) for i in range(3000)]
+    good, bad = " ".join(phrases).encode(), sentence(1, ["qu", "xo", "zz"], 3000).encode()
+    text = " ".join(random.Random(3).choices(phrases, k=60_000))
+    assert saving(text, good, bad) > 0.8 * saving(text[:30_000], good, bad) > 0
+
+
 def test_language_of_held_out_texts(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["schr", "ung", "ein"], "cc": ["жа", "ро", "ни"]}
     rows = [(i, sentence(i, sounds[lang], 12), lang) for i, lang in enumerate(list(sounds) * 40)]
