@@ -38,12 +38,14 @@ PHONES = [
     r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\w)",
 ]
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,24}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,24}",
     "credential": r"(?<!\w)(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
-                  r"|(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?(?=[^\s\"']*\d)[^\s\"',;]{8,})(?!\w)",
+                  r"|(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?(?=[^\s\"']{0,200}\d)[^\s\"',;]{8,})(?!\w)",
     "card": r"(?<![\w.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
+    "ipv6": r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": rf"(?=[+(\d])(?:{'|'.join(PHONES)})",
     "male": rf"(?<!\w)(?:{MALE})\.?\s\p{{Lu}}\p{{Ll}}+(?:\s\p{{Lu}}\p{{Ll}}+)?",
@@ -129,7 +131,7 @@ def _with_surrogate(rows: DataFrame, key: str) -> DataFrame:
     tail = F.when(F.col("kind") == "email", F.regexp_extract("entity", r"\.[A-Za-z]+$", 0)).otherwise("")
     body = F.substring("entity", F.char_length("head") + 1, F.char_length("entity") - F.char_length("head") - F.char_length("tail"))
     steps = (_with_head(rows).withColumn("seed", F.sha2(F.concat_ws("|", F.lit(key), secret), 512)).withColumn("tail", tail)
-             .withColumn("body", body).withColumn("letters", F.when(F.col("body").rlike("^[0-9a-fA-F]+$"), 6).otherwise(26)))
+             .withColumn("body", body).withColumn("letters", F.when(F.col("body").rlike("^[0-9a-fA-F:]+$"), 6).otherwise(26)))
 
     def other(c: Column, i: Column) -> Column:
         place = F.char_length(F.regexp_replace(F.substring("body", F.lit(1), i), r"[^\p{L}\p{N}]", ""))
@@ -143,6 +145,7 @@ def _with_surrogate(rows: DataFrame, key: str) -> DataFrame:
     kind = F.col("kind")
     steps = steps.withColumn("formatted", F.when(~kind.isin("ip", "male", "female"), F.concat("head", same_format, "tail")))
     drawn = (F.when(kind == "ip", octets).when(kind == "card", _with_check_digit(F.col("formatted")))
+             .when(kind == "iban", _with_check_digits(F.col("formatted")))
              .when(kind.isin("male", "female"), F.concat("head", _name(kind, F.col("body")))).otherwise(F.col("formatted")))
     return (steps.withColumn("surrogate", F.when(F.col("attempt") < EASY_TRIES, drawn).otherwise(F.concat(drawn, F.substring("seed", 1, 16))))
             .drop("head", "seed", "tail", "body", "letters", "formatted"))
@@ -160,6 +163,19 @@ def _with_check_digit(card: Column) -> Column:
     return F.concat(F.substring(card, F.lit(1), F.char_length(card) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_check_digits(iban: Column) -> Column:
+    """Replace the third and fourth character so that the account number passes the modulo 97 check."""
+    code = F.regexp_replace(iban, " ", "")
+    moved = F.concat(F.substring(code, F.lit(5), F.char_length(code)), F.substring(code, 1, 2), F.lit("00"))
+
+    def remainder(total: Column, c: Column) -> Column:
+        value = F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), c) - 1
+        return (total * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    check = 98 - F.aggregate(F.split(moved, ""), F.lit(0), remainder)
+    return F.concat(F.substring(iban, 1, 2), F.lpad(check.cast("string"), 2, "0"), F.substring(iban, F.lit(5), F.char_length(iban)))
+
+
 def _name(kind: Column, body: Column) -> Column:
     """A name of as many words, of the same gender and script."""
     choices = []
