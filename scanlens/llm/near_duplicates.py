@@ -23,6 +23,8 @@ from scanlens.session import materialize
 PERMUTATIONS = 60
 BAND_ROWS = 5
 CHUNK = 1 << 14
+#: Sets that the unjoined sets around a pivot meet in each round.
+DRAWN = 8
 _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(0, 2**63, (PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _RANDOM.integers(0, 2**63, (PERMUTATIONS, 1), dtype=np.uint64)
@@ -58,8 +60,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets count as one. In each band bucket all sets are compared with one
     pivot, so the work on a large group of copies is linear in its size. Pairs of a
-    bucket that this leaves in different components are then checked too, unless
-    what the pivot's comparison told about them rules a link out.
+    bucket that this leaves in different components are then checked too, first
+    against a few drawn sets, unless what the pivot's comparison told rules a link out.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -87,9 +89,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = materialize(rows.join(involved, "id").mapInPandas(shingle_sets, "id long, shingles array<long>"))
 
     compared = materialize(_compared(stars, candidates))
-    linked = components(compared.where(_alike(percent)))
-    more = _missed_links(compared, candidates, linked, percent)
-    roots = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    roots = _with_missed_links(compared, candidates, components(compared.where(_alike(percent))), percent)
 
     reached = (sets.select("id", "n", "digest").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("root", F.coalesce("root", "id")))
@@ -112,13 +112,15 @@ def _alike(percent: int, both: str = "both") -> Column:
     return F.expr(f"100 * {both} >= {percent} * (n_a + n_b - {both})")
 
 
-def _missed_links(compared: DataFrame, sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that met the same pivot but lie in different components.
+def _with_missed_links(compared: DataFrame, sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """Components (node, root) after adding the links between sets that met the same pivot but are not yet joined.
 
-    Around each pivot the sets outside the largest component meet all others. What
-    each has more and less than the pivot gives the exact similarity of two sets, so
-    the join only puts out links and no full set is sent again. Shingles that no
-    other candidate has are in no intersection; sets with too many drop out first.
+    What each set has more and less than the pivot gives the exact similarity of two
+    sets, so no full set is sent again. Shingles that no other candidate has are in no
+    intersection; sets with too many drop out first. Around each pivot the sets outside
+    the largest component meet a few drawn ones, inside and outside of it, again and
+    again as long as many of them find a link. Only small groups are then left apart,
+    and the sets outside the largest component meet all others.
     """
     own = (sets.select("id", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
@@ -127,20 +129,34 @@ def _missed_links(compared: DataFrame, sets: DataFrame, linked: DataFrame, perce
     pivots = compared.select(F.col("b").alias("id"), F.col("b").alias("pivot"), F.col("n_b").alias("n"), F.col("n_b").alias("core")).distinct()
     nothing = F.array().cast("array<bigint>")
     pivots = pivots.withColumn("extra", nothing).withColumn("lacks", nothing)
-    members = (around.unionByName(pivots).join(own, "id", "left")
-               .join(linked.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", "pivot", "n", "core", "extra", "lacks", F.greatest(F.lit(0), F.expr("n - core - coalesce(own, 0)")).alias("rest"),
-                       F.coalesce("root", "id").alias("root"))
-               .where(100 * (F.col("core") + F.col("rest")) >= percent * F.col("n")))
-    members = with_group_stats(members, ["pivot", "root"], "id", size=("sum", F.lit(1)))
-    members = materialize(with_group_stats(members, ["pivot"], "id", top=("max", F.struct("size", "root"))))
-    a, b = (members.select("pivot", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "n", "core", "rest", "extra", "lacks")], *more)
-            for side, more in (("a", ["top"]), ("b", [])))
+    members = materialize(around.unionByName(pivots).join(own, "id", "left").select(
+        "id", "pivot", "n", "core", "extra", "lacks", F.greatest(F.lit(0), F.expr("n - core - coalesce(own, 0)")).alias("rest"))
+        .where(100 * (F.col("core") + F.col("rest")) >= percent * F.col("n")))
     most = "(least(core_a, core_b) + least(rest_a, rest_b))"
-    both = ("(core_a - size(lacks_b) + size(array_intersect(lacks_a, lacks_b)) + size(array_intersect(extra_a, extra_b)))")
-    return (a.where("root_a <> top.root").join(b, "pivot")
-            .where((F.col("root_a") != F.col("root_b")) & _alike(percent, most) & _alike(percent, both))
-            .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct())
+    both = "(core_a - size(lacks_b) + size(array_intersect(lacks_a, lacks_b)) + size(array_intersect(extra_a, extra_b)))"
+
+    def links(some: DataFrame, others: DataFrame) -> DataFrame:
+        a, b = (side.select("pivot", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "root", "n", "core", "rest", "extra", "lacks")])
+                for side, name in ((some, "a"), (others, "b")))
+        return (a.join(b, "pivot").where((F.col("root_a") != F.col("root_b")) & _alike(percent, most) & _alike(percent, both))
+                .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b"), F.col("id_a").alias("of")).distinct())
+
+    step = 0
+    while True:
+        placed = (members.join(linked.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")))
+        placed = with_group_stats(placed, ["pivot", "root"], "id", size=("sum", F.lit(1)))
+        placed = materialize(with_group_stats(placed, ["pivot"], "id", top=("max", F.struct("size", "root")))
+                             .withColumn("outside", F.col("root") != F.col("top.root")))
+        outside = placed.where("outside")
+        draw = F.xxhash64("id", F.lit(step))
+        drawn = (placed.join(outside.select("pivot").distinct(), "pivot", "left_semi")
+                 .groupBy("pivot", "outside", F.pmod(draw, F.lit(DRAWN)).alias("slot"))
+                 .agg(F.min_by(F.struct("id", "root", "n", "core", "rest", "extra", "lacks"), draw).alias("m")).select("pivot", "m.*"))
+        found = materialize(links(outside, drawn))
+        joined = linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found.select("a", "b"))
+        if found.select("of").distinct().count() * DRAWN <= outside.select("id").distinct().count():
+            return components(joined.unionByName(links(outside, placed).select("a", "b")))
+        linked, step = components(joined), step + 1
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

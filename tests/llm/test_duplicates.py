@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from scanlens.llm import near_duplicates as near_duplicates_module
 from scanlens.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from scanlens.llm.groups import components, with_group_stats
 from scanlens.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -39,11 +40,11 @@ def brute_force(texts, words, percent):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(w[i:i + words]) for i in range(max(1, len(w) - words + 1))} if w else set())
     root = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and 100 * len(a & b) >= percent * len(a | b)]
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= percent * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     return {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
@@ -87,3 +88,14 @@ def test_group_stats_of_a_hot_key(spark):
     got = with_group_stats(rows, ["k"], "id", least=("min", F.col("id")), n=("sum", F.lit(1)))
     assert {tuple(r) for r in got.select("k", "least", "n").distinct().collect()} == {(0, 1, 4285), (1, 0, 715)}
     assert got.count() == 5000
+
+
+def test_links_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    """Near copies that are alike but unlike the smallest ids of their group."""
+    base, counted = prose(11, 300), []
+    near = edited(base, 22, 90)
+    texts = [edited(base, 18, 60 + n) for n in range(4)] + [edited(near, 1, 100 + n) for n in range(150)]
+    monkeypatch.setattr(near_duplicates_module, "components", lambda links: counted.append(links.count()) or components(links))
+    got = {r[0]: tuple(r[1:]) for r in near_duplicates(table(spark, texts), words=3, percent=78).collect()}
+    assert got == brute_force(texts, 3, 78)
+    assert max(counted) < 20 * len(texts)
