@@ -5,8 +5,9 @@ JSON type of every value, so a port given as the string "443" can be told apart
 from the number 443. A line never stops its file: unparsable text and non-object
 JSON are ``malformed``, objects without a usable address are ``no_ip``.
 
-A line is parsed inside brackets and has to give exactly one element, so text or a
-second object after the first one makes it malformed instead of being ignored.
+A line is parsed inside brackets with a mark behind it and has to give exactly one
+element before the mark, so text, brackets or a second object after the first one
+make it malformed instead of being ignored.
 Known parser difference, accepted: Spark rejects ``NaN`` literals.
 Duplicate keys are accepted (last one wins) when
 ``spark.sql.variant.allowDuplicateKeys`` is on, which the ingest jobs set.
@@ -76,8 +77,11 @@ def parse_asn(asn: Column) -> Column:
 
 
 def parse_scan_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` (loaded, malformed, no_ip) and the flat host fields to each line."""
-    parsed = lines.select("file_name", "line_no", "line", single_json_value(F.col("line")).alias("v"))
+    """Add ``status`` (loaded, malformed, no_ip) and the flat host fields to each line.
+
+    Filters are not pushed below ``explode``, so one on ``status`` does not parse the line again.
+    """
+    parsed = lines.select("file_name", "line_no", "line", F.explode(F.array(single_json_value(F.col("line")))).alias("v"))
     v = F.col("v")
     looks_like_object = F.col("line").rlike("^" + _JSON_WS + "\\{") & F.col("line").rlike("\\}" + _JSON_WS + "$")
     is_object = v.isNotNull() & looks_like_object
