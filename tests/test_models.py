@@ -15,6 +15,7 @@ from scanlens.operators import models as M
 from scanlens.plans import models
 from scanlens.plans.trials import read_trial_log
 from scanlens.sources.tables import TRIAL_LOG
+from tests.conftest import data_root
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +93,17 @@ def test_sweep_keeps_finished_trials_and_draws_anew(spark, monkeypatch, tmp_path
     log = read_trial_log(spark, path)
     assert all(added) and sum(added) == log.count() == 14
     assert sorted(r["trial"] for r in log.collect()) == list(range(14)) and log.select("config_hash").distinct().count() == 14
+
+
+def test_report_on_stored_test_rows(spark, tmp_path):
+    """Counts add up to the stored test rows, beat the most common label, and a damaged dataset is refused."""
+    data_dir, path = f"{data_root()}/sf0.01", str(tmp_path / "datasets")
+    models.store_datasets(spark, data_dir, path)
+    rows = models.service_classifier_test_report(spark, data_dir, num_trees=10, max_depth=5, dataset_path=path).collect()
+    test, train = (models.load_dataset(spark, path, name) for name in ("test", "train"))
+    assert sum(r["support"] for r in rows) == test.count() and all(r["correct"] <= min(r["support"], r["predicted"]) for r in rows)
+    common = train.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
+    assert sum(r["correct"] for r in rows) >= next(r["support"] for r in rows if r["label"] == common)
+    test.limit(1).write.mode("append").parquet(f"{path}/rows/split=test")
+    with pytest.raises(ValueError, match="not complete"):
+        models.load_dataset(spark, path, "test")
