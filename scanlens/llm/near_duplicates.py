@@ -136,26 +136,29 @@ def _with_missed_links(compared: DataFrame, sets: DataFrame, linked: DataFrame,
     both = "(core_a - size(lacks_b) + size(array_intersect(lacks_a, lacks_b)) + size(array_intersect(extra_a, extra_b)))"
 
     def links(some: DataFrame, others: DataFrame) -> DataFrame:
-        a, b = (side.select("pivot", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "root", "n", "core", "rest", "extra", "lacks")])
-                for side, name in ((some, "a"), (others, "b")))
+        a, b = (members.join(side.select("id", "pivot", "root"), ["id", "pivot"]).select(
+            "pivot", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "root", "n", "core", "rest", "extra", "lacks")])
+            for side, name in ((some, "a"), (others, "b")))
         return (a.join(b, "pivot").where((F.col("root_a") != F.col("root_b")) & _alike(percent, most) & _alike(percent, both))
                 .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b"), F.col("id_a").alias("of")).distinct())
 
     step = 0
     while True:
-        placed = (members.join(linked.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")))
+        # Groups are judged by ids alone; the sets' differences only travel where they are compared.
+        placed = (members.select("id", "pivot").join(linked.withColumnRenamed("node", "id"), "id", "left")
+                  .withColumn("root", F.coalesce("root", "id")))
         placed = with_group_stats(placed, ["pivot", "root"], "id", size=("sum", F.lit(1)))
         placed = materialize(with_group_stats(placed, ["pivot"], "id", top=("max", F.struct("size", "root")))
-                             .withColumn("outside", F.col("root") != F.col("top.root")))
+                             .select("id", "pivot", "root", (F.col("root") != F.col("top.root")).alias("outside")))
         outside = placed.where("outside")
+        around_others = placed.join(outside.select("pivot").distinct(), "pivot", "left_semi")
         draw = F.xxhash64("id", F.lit(step))
-        drawn = (placed.join(outside.select("pivot").distinct(), "pivot", "left_semi")
-                 .groupBy("pivot", "outside", F.pmod(draw, F.lit(DRAWN)).alias("slot"))
-                 .agg(F.min_by(F.struct("id", "root", "n", "core", "rest", "extra", "lacks"), draw).alias("m")).select("pivot", "m.*"))
+        drawn = (around_others.groupBy("pivot", "outside", F.pmod(draw, F.lit(DRAWN)).alias("slot"))
+                 .agg(F.min_by(F.struct("id", "root"), draw).alias("m")).select("pivot", "m.*"))
         found = materialize(links(outside, drawn))
         joined = linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found.select("a", "b"))
         if found.select("of").distinct().count() * DRAWN <= outside.select("id").distinct().count():
-            return components(joined.unionByName(links(outside, placed).select("a", "b")))
+            return components(joined.unionByName(links(outside, around_others).select("a", "b")))
         linked, step = components(joined), step + 1
 
 
