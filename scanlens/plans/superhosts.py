@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlens.functions.ports import port_set
 from scanlens.operators import profiles as P
+from scanlens.operators.port_groups import host_groups
 from scanlens.plans.observations import SCAN_WEEK_SQL, observations
 from scanlens.plans.scans import _FEATURES_SQL, flat_hosts
 from scanlens.session import materialize, work_path
@@ -55,3 +56,22 @@ SELECT sup.host_ip, open_port_count, last_snapshot, country, coalesce(rec.n, 0)
 FROM sup LEFT JOIN latest USING (host_ip) LEFT JOIN place ON place.host_ip = sup.host_ip AND place.r = 1
 LEFT JOIN rec ON rec.ip = sup.host_ip LEFT JOIN ex ON ex.ip = sup.host_ip
 """
+
+
+def superhost_groups(spark: SparkSession, data_dir: str, week: P.Week = P.SCAN_WEEK, bucket_size: int = 100) -> DataFrame:
+    """Superhosts grouped by nearly equal port ranges: fleets of like devices, or honeypots."""
+    return host_groups(P.superhost_rows(P.scan_window(observations(spark, data_dir), *week)), bucket_size)
+
+
+SUPERHOST_GROUPS_SQL = f"""
+WITH RECURSIVE week AS (SELECT DISTINCT host_ip, port FROM service_observations WHERE {SCAN_WEEK_SQL} AND port IS NOT NULL),
+sup AS (SELECT host_ip FROM week GROUP BY host_ip HAVING count(*) >= 50),
+own AS (SELECT DISTINCT host_ip, port // 100 AS bucket FROM week SEMI JOIN sup USING (host_ip)),
+size AS (SELECT host_ip, count(*) AS n FROM own GROUP BY host_ip),
+link AS (SELECT a.host_ip AS a, b.host_ip AS b FROM own AS a JOIN own AS b USING (bucket)
+         JOIN size AS m ON m.host_ip = a.host_ip JOIN size AS n ON n.host_ip = b.host_ip
+         GROUP BY a.host_ip, b.host_ip, m.n, n.n HAVING 5 * count(*) >= 4 * (m.n + n.n - count(*))),
+reach AS (SELECT a, b FROM link UNION SELECT r.a, l.b FROM reach AS r JOIN link AS l ON l.a = r.b),
+grouped AS (SELECT a AS host_ip, min(b COLLATE "C") AS group_id, count(*) AS group_size FROM reach GROUP BY a)
+SELECT host_ip, group_id, group_size, (SELECT count(*) - 1 FROM link WHERE a = host_ip) AS alike_hosts FROM grouped
+"""

@@ -54,6 +54,7 @@ def test_inputs_hold_the_co_activation_of_the_bucket_and_its_neighbours():
 
 @pytest.mark.parametrize("job, sql", [
     (superhosts.superhost_inventory, superhosts.SUPERHOST_INVENTORY_SQL),
+    (superhosts.superhost_groups, superhosts.SUPERHOST_GROUPS_SQL),
     (buckets.port_bucket_catalogue, buckets.PORT_BUCKET_CATALOGUE_SQL)])
 def test_jobs_equal_their_sql(spark, job, sql):
     data_dir = f"{data_root()}/sf0.01"
