@@ -1,64 +1,16 @@
-"""Group statistics and connected components that never gather a whole group in one task."""
+"""The documents table, and the group helpers of the library under one name."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from scanlens.session import materialize, share_package
+from scanlens.operators.graphs import components, with_group_stats
+from scanlens.session import share_package
 
-SALTS = 64
+__all__ = ["components", "documents", "with_group_stats"]
 
 
 def documents(spark, data_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table of a folder, reduced to the named columns."""
     share_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet").select(*columns)
-
-
-def with_group_stats(rows: DataFrame, keys: list[str], spread_by: str, **stats: tuple[str, Column]) -> DataFrame:
-    """Add aggregates of each row's group to the row.
-
-    ``stats`` maps a new column to ("min" | "max" | "sum", value). A group is cut
-    into ``SALTS`` parts by a hash of ``spread_by``; the parts are reduced first,
-    their at most ``SALTS`` results are combined, and each part gets the total
-    back. So a key that holds a third of all rows still spreads over many tasks.
-    Rows with a null key are dropped, as they belong to no group.
-    """
-    salted = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    parts = salted.groupBy(*keys, "_part").agg(
-        *[getattr(F, how)(value).alias(name) for name, (how, value) in stats.items()])
-    whole = Window.partitionBy(*keys)
-    totals = parts.select(*keys, "_part", *[getattr(F, how)(name).over(whole).alias(name)
-                                            for name, (how, _) in stats.items()])
-    return salted.join(totals, [*keys, "_part"]).drop("_part")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of undirected ``links`` (a, b): rows (node, root), root the smallest node.
-
-    Alternates two steps until the links no longer change: every node's larger
-    neighbours are attached to its smallest neighbour, then its smaller ones are.
-    Both keep the components and flatten them to stars in a logarithmic number of
-    rounds. Links stay distributed and are checkpointed each round; the driver
-    only sees their count and a checksum. Nodes without links do not appear.
-    """
-    edges = materialize(links.where("a <> b")
-                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = _fingerprint(edges)
-    while state[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = with_group_stats(both, ["a"], "b", low=("min", F.col("b")))
-        edges = (low.where("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
-        low = with_group_stats(edges, ["a"], "b", low=("min", F.col("b")))
-        edges = materialize(low.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
-                                                         F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
-                                       .alias("e")).select("e.*").where("a <> b").distinct())
-        before, state = state, _fingerprint(edges)
-        if state == before:
-            break
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
