@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scanlens.operators import evaluation as EV
 from scanlens.operators import models as M
+from scanlens.operators.service_guesses import guess_services, labelled_pairs
 from scanlens.plans import models
 from scanlens.plans.trials import read_trial_log
 from scanlens.sources.tables import TRIAL_LOG
@@ -107,3 +108,29 @@ def test_report_on_stored_test_rows(spark, tmp_path):
     test.limit(1).write.mode("append").parquet(f"{path}/rows/split=test")
     with pytest.raises(ValueError, match="not complete"):
         models.load_dataset(spark, path, "test")
+
+
+def test_guesses_for_unidentified_services(spark, tmp_path):
+    """Every pair without a named service gets a listed one, and held-out pairs are guessed better than by the most common one."""
+    data_dir = f"{data_root()}/sf0.01"
+    got = models.unknown_service_labels(spark, data_dir, out_path=str(tmp_path / "out"))
+    obs = spark.read.parquet(f"{data_dir}/service_observations.parquet").where("port IS NOT NULL")
+    named = obs.where("service NOT IN ('', 'UNKNOWN')").select("host_ip", "port").distinct()
+    wanted = obs.select("host_ip", "port").distinct().join(named, ["host_ip", "port"], "left_anti")
+    assert got.count() == wanted.count() and wanted.exceptAll(got.select("host_ip", "port")).isEmpty()
+    assert got.where("guessed_service IS NULL OR guessed_service = 'UNKNOWN' OR NOT probability BETWEEN 0 AND 1").isEmpty()
+    report = spark.read.parquet(str(tmp_path / "out/report")).first()
+    assert report["held_out"] > 1000 and report["accuracy"] > report["most_common_accuracy"] + 0.02
+
+
+def test_odd_service_names(spark):
+    """Reserved texts name a service but are never learned; nothing to learn from gives null guesses."""
+    rows = [("1.1.1.1", 1, None), ("1.1.1.1", 1, "UNKNOWN"), ("1.1.1.1", 2, "NOT_OPEN"), ("1.1.1.1", 3, "SSH"),
+            ("1.1.1.1", 3, "UNKNOWN"), ("1.1.1.1", 4, "unknown"), ("1.1.1.1", 5, ""), ("1.1.1.1", None, "SSH")]
+    obs = spark.createDataFrame(rows, "host_ip string, port int, service string").withColumns(
+        {c: F.lit(None).cast("string") for c in ("country_code", "organization_name", "whois_network")})
+    maps = spark.createDataFrame([("service_names", "NOT_OPEN", 0), ("service_names", "OTHER", 1), ("service_names", "SSH", 2)],
+                                 "field string, value string, code int")
+    pairs = labelled_pairs(obs, maps)
+    assert {r["port"]: r["label"] for r in pairs.collect()} == {1: 0, 2: 1, 3: 2, 4: 1, 5: 0}
+    assert {tuple(r) for r in guess_services(None, pairs.where("label = 0"), maps).collect()} == {("1.1.1.1", 1, None, None), ("1.1.1.1", 5, None, None)}
