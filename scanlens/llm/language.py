@@ -7,7 +7,6 @@ texts (Nyström) feeds one ridge regression for each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,19 +22,36 @@ TEXTS_PER_LANGUAGE = 400
 LANDMARKS = 240
 RIDGE = 0.1
 BATCH = 256
-LETTER = re.compile(r"[^\W\d_]")
+BLOCK = 4096
+GROUPS = 64
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; digits, fractions and number forms such as a Roman numeral sign are none."""
+    return any(map(str.isalpha, text or ""))
+
+
+def blocks(text: str) -> list[str]:
+    """A text in equal parts of at most ``BLOCK`` characters, as all n-grams occur in a text that is long enough."""
+    count = max(1, -(-len(text) // BLOCK))
+    ends = [len(text) * i // count for i in range(count + 1)]
+    return [text[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def presence(texts: list[str]) -> np.ndarray:
-    """One row for each text with 1 in the hash slot of each n-gram it contains, scaled to unit length."""
+    """One row for each text: the mean over its blocks of 1 in the hash slot of each n-gram, scaled to unit length."""
     rows = np.zeros((len(texts), 1 << SLOT_BITS), np.float32)
     for row, text in zip(rows, texts):
-        raw = np.frombuffer(text.lower().encode(), np.uint8).astype(np.uint32)
-        grams = np.zeros(len(raw) + 1, np.uint32)
-        for n in range(1, min(LONGEST, len(raw)) + 1):
-            grams = grams[:-1] * np.uint32(257) + raw[n - 1:] + np.uint32(1)
-            row[(grams * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)] = 1
-    return rows / np.sqrt(np.maximum(1, rows.sum(axis=1, keepdims=True)))
+        parts = blocks(text.lower())
+        for part in parts:
+            raw = np.frombuffer(part.encode(), np.uint8).astype(np.uint32)
+            marks = np.zeros(len(row), bool)
+            grams = np.zeros(len(raw) + 1, np.uint32)
+            for n in range(1, min(LONGEST, len(raw)) + 1):
+                grams = grams[:-1] * np.uint32(257) + raw[n - 1:] + np.uint32(1)
+                marks[(grams * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)] = True
+            row[marks] += 1 / (len(parts) * np.sqrt(max(1, marks.sum())))
+    return rows
 
 
 def fit(texts: list[str], languages: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -60,28 +76,32 @@ def with_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
 
     The model is fitted on at most ``TEXTS_PER_LANGUAGE`` labelled texts of each
     language, chosen by a hash of the id; null languages and texts without letters
-    do not count. Whole texts are scored, from 0 to 1. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if nothing was learned.
+    do not count. Whole texts are scored, from 0 to 1, in blocks of ``BLOCK``
+    characters. A text that is null or has no letter is ``und`` with score 0, as is
+    every text if nothing was learned. An empty table gives no rows, and other
+    columns are not looked at.
     """
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "id"))
     named = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).where("lang is not null")
-    chosen = named.withColumn("hash", F.xxhash64("id")).withColumn("nth", nth).where(F.col("nth") <= TEXTS_PER_LANGUAGE)
+    chosen = named.withColumn("hash", F.xxhash64("id")).withColumn("part", F.pmod("hash", F.lit(GROUPS)))
+    # The first rows of each part, then of all parts together: no task gets the candidates of all others.
+    for keys in (["lang", "part"], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("hash", "id"))
+        chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= TEXTS_PER_LANGUAGE)
     texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = [r for r in texts.join(F.broadcast(chosen), "id").orderBy("hash", "id").collect() if LETTER.search(r["text"] or "")]
+    found = [r for r in texts.join(F.broadcast(chosen), "id").orderBy("hash", "id").collect() if has_letter(r["text"])]
     model = docs.sparkSession.sparkContext.broadcast(fit([r["text"] for r in found], [r["lang"] for r in found]) if found else None)
 
     def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
             for start in range(0, len(whole), BATCH):
                 batch = whole.iloc[start:start + BATCH]
-                texts = batch["text"].fillna("").tolist()
-                lettered = np.array([model.value is not None and bool(LETTER.search(t)) for t in texts])
+                lettered = np.array([model.value is not None and has_letter(t) for t in batch["text"]])
                 out = pd.DataFrame({"id": batch["id"].to_numpy(), "lang_pred": "und", "score": 0.0})
                 if lettered.any():
                     names, landmarks, weights = model.value
-                    answers = (presence(texts) @ landmarks) @ weights[:-1] + weights[-1]
-                    out.loc[lettered, "lang_pred"] = np.array(names, object)[answers.argmax(axis=1)][lettered]
-                    out.loc[lettered, "score"] = np.clip((answers.max(axis=1) + 1) / 2, 0, 1)[lettered].astype(float)
+                    values = presence(batch["text"][lettered].tolist()) @ landmarks @ weights[:-1] + weights[-1]
+                    out.loc[lettered, "lang_pred"] = np.array(names, object)[values.argmax(axis=1)]
+                    out.loc[lettered, "score"] = np.clip((values.max(axis=1) + 1) / 2, 0, 1).astype(float)
                 yield out
 
     kind = dict(docs.dtypes)[id_col]

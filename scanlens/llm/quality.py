@@ -42,9 +42,9 @@ def saving(text: str | None, good: bytes, bad: bytes) -> float:
     return saved / (len(raw) + SMOOTHING)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """Equal shares of the texts, taken from their middle, up to ``DICTIONARY_BYTES``."""
-    share = max(1, DICTIONARY_BYTES // max(1, len(texts)))
+def _dictionary(texts: list[str], size: int) -> bytes:
+    """Equal shares of the texts, taken from their middle, up to ``size`` bytes."""
+    share = max(1, size // max(1, len(texts)))
     parts = []
     for raw in (t.encode() for t in texts):
         start = max(0, (len(raw) - share) // 2)
@@ -64,13 +64,14 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def with_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "quality", score_col: str = "score") -> DataFrame:
-    """Add a score from 0 to 1: how likely a text has label 1.
+                 label_col: str = "quality", score_col: str = "score", dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
+    """Add a score from 0 to 1: how likely a text has label 1. A column named ``score_col`` is replaced.
 
     ``labelled`` (id, label 0 or 1) names the rows to learn from; null labels and ids
     without a document do not count. Of each label at most ``SAMPLE_PER_CLASS`` rows,
     chosen by a hash of the id, are fetched: two thirds fill the two dictionaries,
-    the rest calibrates the score with the shares of all labels. If a label has
+    the rest calibrates the score with the shares of all labels. A dictionary holds at
+    most ``dictionary_bytes``, an equal share from the middle of each of its texts. If a label has
     fewer than three texts, every score is 0.5. Null and empty texts get the score
     of a text that neither dictionary helps.
     """
@@ -83,7 +84,7 @@ def with_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
     sample = [[r["text"] for r in found if r["label"] == label] for label in (0, 1)]
     if min(map(len, sample)) < 3:
         return docs.withColumn(score_col, F.lit(0.5))
-    bad, good = (_dictionary([t for i, t in enumerate(own) if i % 3]) for own in sample)
+    bad, good = (_dictionary([t for i, t in enumerate(own) if i % 3], dictionary_bytes) for own in sample)
     rest = [own[::3] for own in sample]
     x = np.array([saving(t, good, bad) for own in rest for t in own])
     y = np.repeat([0.0, 1.0], [len(own) for own in rest])

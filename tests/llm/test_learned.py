@@ -39,9 +39,19 @@ def test_quality_does_not_fade_with_length():
 def test_language_of_held_out_texts(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["schr", "ung", "ein"], "cc": ["жа", "ро", "ни"]}
     rows = [(i, sentence(i, sounds[lang], 12), lang) for i, lang in enumerate(list(sounds) * 40)]
-    docs = spark.createDataFrame(rows + [(500, None, "aa"), (501, "123 ...", "aa"), (502, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(500, None, "aa"), (501, "123 ½ ² Ⅷ ...", "aa"), (502, "", None)], "doc_id long, text string, lang string")
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in with_language(docs, docs.where("doc_id % 3 <> 1 or doc_id > 40")).collect()}
     assert all(found[i][0] == lang for i, _, lang in rows)
     assert all(found[i] == ("und", 0.0) for i in (500, 501, 502))
     nothing = with_language(docs, docs.where(F.lit(False)))
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
+    assert with_language(docs.limit(0), docs).count() == 0
+
+
+def test_language_scores_do_not_fade_with_length(spark):
+    sounds = {"aa": ["ka", "lo", "mi", "re", "tu"], "bb": ["schr", "ung", "ein", "der", "lo"]}
+    rows = [(i, sentence(i, sounds[lang], 40), lang) for i, lang in enumerate(list(sounds) * 40)]
+    texts = [(100, sentence(100, sounds["aa"], 400), None), (101, sentence(101, sounds["aa"], 200_000), None)]
+    docs = spark.createDataFrame(rows + texts, "doc_id long, text string, lang string")
+    short, long = with_language(docs, docs).where("doc_id >= 100").orderBy("doc_id").collect()
+    assert short["lang_pred"] == long["lang_pred"] == "aa" and abs(short["score"] - long["score"]) < 0.1
