@@ -17,11 +17,14 @@ from scanlens.llm.license_texts import BODIES, NOTICES
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 GRAM = 3
 WINDOW = 3
-BAND = 8
 LEAST_COVERAGE = 0.8
-#: From this many words on, a text is measured without a band, but only where this share of its fingerprints occurs.
-BODY_WORDS = 400
-LEAST_HITS = 0.25
+#: An alignment may drift by one word in this many words of the notice, and by ``LEAST_BAND`` words at least.
+DRIFT = 8
+LEAST_BAND = 8
+#: Share of a notice's fingerprints that must lie together before it is aligned.
+LEAST_HITS = 0.1
+#: One of the words that name a licence may be missing for this many words of the notice.
+WORDS_A_MISS = 400
 #: Words that tell a licence from its relatives: numbers, and these.
 NAMING = re.compile(r"v?\d+(?:\.\d+)*|mit|apache|affero|lesser|library|mozilla|eclipse|cc0?|by(?:-[a-z]{2})+|attribution.*")
 
@@ -46,30 +49,35 @@ def winnow(grams: np.ndarray) -> list[int]:
 
 
 class NoticeIndex:
-    """Inverted index from winnowed fingerprints to (notice, position)."""
+    """Inverted index from the winnowed fingerprints of notices to their places."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [name for name, _ in notices]
         self.words = [_words(text) for _, text in notices]
         self.naming = [set(_words(" ".join(w for w in WORD.findall(text.lower()) if NAMING.fullmatch(w))).tolist()) for _, text in notices]
-        self.places: dict[int, list[tuple[int, int]]] = {}
-        self.bodies: list[tuple[int, np.ndarray, np.ndarray]] = []
+        postings, self.least = [np.zeros((0, 3), np.uint64)], []
         for n, words in enumerate(self.words):
             grams = _grams(words)
-            chosen = winnow(grams)
-            if len(words) >= BODY_WORDS:
-                keys, first, count = np.unique(grams[chosen], return_index=True, return_counts=True)
-                self.bodies.append((n, keys[count == 1], np.array(chosen)[first[count == 1]]))
-                continue
-            for at in chosen:
-                self.places.setdefault(int(grams[at]), []).append((n, at))
-        self.keys = np.array(sorted(self.places), np.uint64)
+            places = np.array(winnow(grams), int)
+            keys, first, count = np.unique(grams[places], return_index=True, return_counts=True)
+            once = count == 1
+            postings.append(np.column_stack([keys[once], np.full(once.sum(), n, np.uint64), places[first[once]].astype(np.uint64)]))
+            self.least.append(max(1, round(LEAST_HITS * int(once.sum()))))
+        table = np.concatenate(postings)
+        table = table[np.argsort(table[:, 0], kind="stable")]
+        self.keys, self.notice, self.place = table[:, 0], table[:, 1].astype(int), table[:, 2].astype(int)
 
     def search(self, text: str) -> list[tuple[str, float, int, int]]:
         """Matches (name, coverage, start, end) in text order, in characters; of overlapping ones the longest."""
         words = _words(text)
-        grams = _grams(words)
-        found = [*self._notices(words, grams), *self._bodies(words, grams)]
+        found = []
+        for notice, begin in self._candidates(_grams(words)):
+            own = self.words[notice]
+            matched, first, last = align(own, words, begin, band(len(own)))
+            if matched >= LEAST_COVERAGE * len(own):
+                missing = self.naming[notice] - set(words[first:last + 1].tolist())
+                if len(missing) <= len(own) // WORDS_A_MISS:
+                    found.append((matched, first, last, notice))
         spans = [m.span() for m in WORD.finditer(text.lower())] if found else []
         taken, out = np.zeros(len(words), bool), []
         for matched, first, last, notice in sorted(found, key=lambda f: (-f[0], len(self.words[f[3]]), f[1], f[3])):
@@ -78,89 +86,61 @@ class NoticeIndex:
                 out.append((self.names[notice], matched / len(self.words[notice]), spans[first][0], spans[last][1]))
         return sorted(out, key=lambda o: o[2])
 
-    def _notices(self, words: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Short notices (matched words, first, last, notice) that keep the words which name the licence."""
-        if not len(self.keys) or not len(grams):
-            return
-        near = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
-        starts: dict[int, list[int]] = {}
-        for at in np.flatnonzero(self.keys[near] == grams).tolist():
-            for notice, place in self.places[int(grams[at])]:
-                begins = starts.setdefault(notice, [])
-                if not begins or min(abs(at - place - b) for b in begins[-4:]) > BAND:
-                    begins.append(at - place)
-        for notice, begins in starts.items():
-            for begin in begins:
-                matched, first, last = align(self.words[notice], words, begin)
-                if matched >= LEAST_COVERAGE * len(self.words[notice]) and self.naming[notice] <= set(words[first:last + 1].tolist()):
-                    yield matched, first, last, notice
-
-    def _bodies(self, words: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Whole licences (matched words, first, last, notice), wherever enough of their fingerprints lie together."""
-        for notice, keys, places in self.bodies:
-            if len(words) < LEAST_COVERAGE * len(self.words[notice]):
-                continue
-            near = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-            hits = np.flatnonzero(keys[near] == grams)
-            size, least = len(self.words[notice]), LEAST_HITS * len(keys)
-            if len(hits) < least:
-                continue
-            begins = np.sort(hits - places[near[hits]])
-            slack = size // 8
-            while len(begins) >= least:
-                together = np.searchsorted(begins, begins + slack, side="right") - np.arange(len(begins))
-                best = int(together.argmax())
-                if together[best] < least:
-                    break
-                begin = int(np.median(begins[best:best + together[best]]))
-                low = max(0, begin - slack)
-                matched, first, last = common_words(self.words[notice], words[low:begin + size + slack])
-                if matched >= LEAST_COVERAGE * size:
-                    yield matched, low + first, low + last, notice
-                begins = np.delete(begins, slice(best, best + together[best]))
-
-
-def common_words(notice: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
-    """Longest common subsequence of two long word lists: (matched, first, last word), in the bits of one integer a step."""
-
-    def ends(a: list[int], b: list[int]) -> tuple[int, int]:
+    def _candidates(self, grams: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(notice, word where it would begin) wherever enough of a notice's fingerprints lie as they do in the notice."""
+        low, high = np.searchsorted(self.keys, grams), np.searchsorted(self.keys, grams, side="right")
+        counts = high - low
+        hits = np.repeat(np.arange(len(grams)), counts)
+        posting = np.arange(len(hits)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
+        notices, begins = self.notice[posting], hits - self.place[posting]
+        for notice in np.unique(notices).tolist():
+            own = np.sort(begins[notices == notice])
+            together = np.searchsorted(own, own + band(len(self.words[notice])), side="right") - np.arange(len(own))
+            dense = np.flatnonzero(together >= self.least[notice])
+            at = 0
+            while (n := int(np.searchsorted(dense, at))) < len(dense):
+                start = int(dense[n])
+                best = start + int(together[start:start + together[start]].argmax())
+                at = best + int(together[best])
+                yield notice, int(own[(best + at) // 2])
+
+
+def band(size: int) -> int:
+    """How many words a match may lie off its expected place in a notice of ``size`` words."""
+    return max(LEAST_BAND, size // DRIFT)
+
+
+def align(notice: np.ndarray, words: np.ndarray, begin: int, width: int) -> tuple[int, int, int]:
+    """Longest common subsequence of a notice and the words from ``begin`` on: (matched, first, last word).
+
+    Only words at most ``width`` positions off the expected one are compared. A row of
+    the alignment is one integer with a bit for each word of the notice.
+    """
+
+    def ends(a: list[int], b: list[int], expected: int) -> tuple[int, int]:
         masks: dict[int, int] = {}
         for i, word in enumerate(a):
             masks[word] = masks.get(word, 0) | 1 << i
-        full = (1 << len(a)) - 1
-        row, most, end = full, 0, -1
+        row = full = (1 << len(a)) - 1
+        near = (1 << 2 * width + 1) - 1
+        most, end = 0, -1
         for at, word in enumerate(b):
             if mask := masks.get(word):
-                both = row & mask
-                row = (row + both | row - both) & full
-                if (matched := len(a) - row.bit_count()) > most:
-                    most, end = matched, at
+                shift = expected + at - width
+                both = row & mask & (near << shift if shift >= 0 else near >> -shift)
+                if both:
+                    row = (row + both | row - both) & full
+                    if (matched := len(a) - row.bit_count()) > most:
+                        most, end = matched, at
         return most, end
 
-    a, b = notice.tolist(), words.tolist()
-    matched, last = ends(a, b)
-    return matched, last - ends(a[::-1], b[last::-1])[1] if matched else 0, last
-
-
-def align(notice: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
-    """Longest common subsequence of a notice and the words from ``begin`` on: (matched, first, last word).
-
-    Only words within ``BAND`` positions of the expected one are compared, so the
-    time is linear in the length of the notice.
-    """
-    width = 2 * BAND + 1
-    best = [(0, -1, -1)] * (width + 1)
-    for i, word in enumerate(notice):
-        row = [(0, -1, -1)] * (width + 1)
-        for k in range(width):
-            at = begin + i + k - BAND
-            if 0 <= at < len(words) and words[at] == word:
-                count, first, _ = best[k]
-                row[k] = (count + 1, at if first < 0 else first, at)
-            else:
-                row[k] = max(best[k + 1], row[k - 1] if k else (0, -1, -1), key=lambda cell: cell[0])
-        best = row
-    return max(best, key=lambda cell: cell[0])
+    low = max(0, begin - width)
+    a, b = notice.tolist(), words[low:max(0, begin + len(notice) + width)].tolist()
+    matched, last = ends(a, b, low - begin)
+    if not matched:
+        return 0, -1, -1
+    back = ends(a[::-1], b[last::-1], len(a) - 1 - (low + last - begin))[1]
+    return matched, low + last - back, low + last
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, id_col: str = "doc_id",
@@ -170,9 +150,9 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     ``coverage`` is the share of the notice's words found in order, at least
     ``LEAST_COVERAGE``; ``start`` and ``end`` count characters. Case, punctuation
     and white space do not matter. A text may hold any number of notices; where
-    they overlap the longest counts. A short notice only counts with the words and
-    numbers that name its licence. Null and empty texts, and texts without a
-    notice, give no row. The notices are a short list that each task indexes.
+    they overlap the longest counts. A notice only counts with the words and numbers
+    that name its licence, of which a long one may lack a few. Null and empty texts, and texts without a
+    notice, give no row, and other columns are not looked at. The notices are a short list that each task indexes.
     """
     wanted = NOTICES + BODIES if notices is None else notices
     kind = dict(docs.dtypes)[id_col]
