@@ -37,6 +37,31 @@ PHONES = [
     # American and others.
     r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\w)",
 ]
+#: Common given names: they tell a person's name without a title, and surrogates are drawn from them.
+GIVEN = {
+    ("male", "latin"): [
+        "Adam", "Alejandro", "Andrew", "Anthony", "Antoine", "Antonio", "Brian", "Bruno", "Carlos", "Charles", "Christopher", "Daniel",
+        "David", "Diego", "Edward", "Felix", "Fernando", "Hans", "Hugo", "James", "Javier", "John", "Jonas", "Joseph", "Juan", "Jürgen",
+        "Kevin", "Klaus", "Louis", "Luis", "Martin", "Matthew", "Michael", "Miguel", "Nicolas", "Oscar", "Pablo", "Paul", "Peter", "Pierre",
+        "Richard", "Robert", "Simon", "Stefan", "Steven", "Thomas", "Victor", "William", "Wolfgang"],
+    ("female", "latin"): [
+        "Amélie", "Anna", "Barbara", "Camille", "Carmen", "Clara", "Claudia", "Diana", "Elena", "Elizabeth", "Emily", "Emma", "Françoise",
+        "Hannah", "Helga", "Ines", "Ingrid", "Irene", "Isabel", "Jennifer", "Jessica", "Julia", "Karen", "Laura", "Linda", "Lisa", "Lucía",
+        "Margaret", "Maria", "María", "Marie", "Marta", "Mary", "Monika", "Nora", "Olivia", "Patricia", "Rachel", "Sabine", "Sandra", "Sara",
+        "Sarah", "Sophie", "Susan", "Ursula"],
+    ("male", "cyrillic"): ["Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Павел", "Роман"],
+    ("female", "cyrillic"): ["Алина", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Софья"],
+}
+#: One part of a name, such as Smith, McDonald, O'Brien or Smith-Jones.
+NAME = r"(?:[DO]['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+){0,3}"
+
+
+def _person(gender: str, titles: str) -> str:
+    """A title with one or two names, or a common given name with a family name."""
+    given = "|".join(name for (of, _), names in GIVEN.items() if of == gender for name in names)
+    return rf"(?<!\w)(?=\p{{L}})(?:(?:{titles})\.?\s{NAME}(?:\s{NAME})?|(?=\p{{Lu}})(?:{given})\s{NAME})(?!\w)"
+
+
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,24}",
     "credential": r"(?<!\w)(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
@@ -48,8 +73,8 @@ PATTERNS = {
             r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": rf"(?=[+(\d])(?:{'|'.join(PHONES)})",
-    "male": rf"(?<!\w)(?:{MALE})\.?\s\p{{Lu}}\p{{Ll}}+(?:\s\p{{Lu}}\p{{Ll}}+)?",
-    "female": rf"(?<!\w)(?:{FEMALE})\.?\s\p{{Lu}}\p{{Ll}}+(?:\s\p{{Lu}}\p{{Ll}}+)?",
+    "male": _person("male", MALE),
+    "female": _person("female", FEMALE),
 }
 ANY = "|".join(PATTERNS.values())
 #: What stays in front of the replaced part.
@@ -58,12 +83,6 @@ HEADS = {
     "phone": rf"^(?:(?:\+|00){COUNTRY}(?:{SPACE}|[).-])*|1[ .-](?=\D*\d{{3}}\D*\d{{3}}\D*\d{{4}}$))?(?:\(?0(?:{SPACE}|[)/.-])*)*",
     "male": rf"^(?:{MALE})\.?\s", "female": rf"^(?:{FEMALE})\.?\s",
 }
-GIVEN = {
-    ("male", "latin"): ["Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Martin", "Oscar", "Simon", "Victor"],
-    ("female", "latin"): ["Anna", "Clara", "Diana", "Elena", "Irene", "Julia", "Laura", "Marta", "Nora", "Sara"],
-    ("male", "cyrillic"): ["Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Павел", "Роман"],
-    ("female", "cyrillic"): ["Алина", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Софья"],
-}
 SYLLABLES = {
     "latin": ["bal", "der", "fen", "gar", "hol", "kem", "lin", "mor", "nas", "pel", "ros", "sul", "tam", "ver", "wil", "zan"],
     "cyrillic": ["бал", "вер", "гор", "дем", "зор", "кал", "лом", "мар", "нов", "пет", "рос", "сав", "тур", "фед", "хар", "чер"],
