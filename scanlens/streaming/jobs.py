@@ -11,7 +11,7 @@ from scanlens.operators import profiles as P
 from scanlens.session import checkpoint_root, work_path
 from scanlens.sources import scan_lines as SL
 from scanlens.sources.tables import SCHEMAS
-from scanlens.streaming.sinks import read_latest, write_batch_folder
+from scanlens.streaming.sinks import compact, read_latest, write_batch_folder
 
 
 BYTES_PER_BATCH = 4 << 30
@@ -102,7 +102,8 @@ def streaming_host_profiles(spark: SparkSession, data_dir: str, base: str | None
     """Keep scan-week host profiles up to date as observations stream in.
 
     No watermark is set, so late rows (days behind) still update their host;
-    each batch appends the profiles it changes. Returns the newest profile of each
+    each batch appends the profiles it changes, and at the end of the input the table
+    is compacted to one row a host. Returns the newest profile of each
     host; running the job again on the same ``base`` continues with new files.
     """
     checkpoint_root(spark)
@@ -111,6 +112,7 @@ def streaming_host_profiles(spark: SparkSession, data_dir: str, base: str | None
 
     observations = table_stream(spark, data_dir, "service_observations", bytes_per_batch)
     follow(profiles_from_state(profile_state(observations)), table, base)
+    compact(spark, table, ["host_ip"])
     return read_latest(spark, table, ["host_ip"]).select("host_ip", "open_port_count", "service_diversity",
                                               "unknown_service_count", "service_to_port_ratio")
 

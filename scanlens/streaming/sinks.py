@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +18,38 @@ def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write the newest row of each key to a copy of its own, which readers use from then on.
+
+    The copy counts only once the list of finished copies names it, so a stop in the
+    middle loses nothing. Nothing is deleted: batches and older copies may be
+    removed by whoever keeps the storage.
+    """
+    changes = spark.read.parquet(path)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is None or last == _compacted(spark, path):
+        return
+    read_latest(spark, path, keys).write.mode("overwrite").parquet(f"{path}_compact/through={last}")
+    spark.createDataFrame([(last,)], "through long").write.mode("append").parquet(f"{path}_compact_done")
+
+
+def _compacted(spark: SparkSession, path: str) -> int | None:
+    """The last batch that the newest finished copy holds."""
+    try:
+        return spark.read.schema("through long").parquet(f"{path}_compact_done").agg(F.max("through")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of each key among all batches of a table of changed rows."""
+    """The newest row of each key of a table of changed rows: its newest copy and the batches since."""
     changes = spark.read.parquet(path)
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    through = _compacted(spark, path)
+    if through is not None:
+        copy = spark.read.parquet(f"{path}_compact/through={through}").withColumn("batch_id", F.lit(through))
+        changes = changes.where(F.col("batch_id") > through).unionByName(copy.select(*changes.columns))
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
     return newest.select(*keys, "row.*")
