@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+COPIES = "through long, copy string"
+
 
 def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch.
@@ -27,16 +30,18 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
     """
     changes = spark.read.parquet(path)
     last = changes.agg(F.max("batch_id")).first()[0]
-    if last is None or last == _compacted(spark, path):
+    done = _compacted(spark, path)
+    if last is None or done and done["through"] == last:
         return
-    read_latest(spark, path, keys).write.mode("overwrite").parquet(f"{path}_compact/through={last}")
-    spark.createDataFrame([(last,)], "through long").write.mode("append").parquet(f"{path}_compact_done")
+    copy = f"{path}_compact/{uuid.uuid4().hex}"
+    read_latest(spark, path, keys).write.parquet(copy)
+    spark.createDataFrame([(last, copy)], COPIES).write.mode("append").parquet(f"{path}_compact_done")
 
 
-def _compacted(spark: SparkSession, path: str) -> int | None:
-    """The last batch that the newest finished copy holds."""
+def _compacted(spark: SparkSession, path: str) -> Row | None:
+    """The newest finished copy and the last batch that it holds."""
     try:
-        return spark.read.schema("through long").parquet(f"{path}_compact_done").agg(F.max("through")).first()[0]
+        return spark.read.schema(COPIES).parquet(f"{path}_compact_done").agg(F.max(F.struct("through", "copy"))).first()[0]
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -47,9 +52,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     """The newest row of each key of a table of changed rows: its newest copy and the batches since."""
     changes = spark.read.parquet(path)
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    through = _compacted(spark, path)
-    if through is not None:
-        copy = spark.read.parquet(f"{path}_compact/through={through}").withColumn("batch_id", F.lit(through))
-        changes = changes.where(F.col("batch_id") > through).unionByName(copy.select(*changes.columns))
+    done = _compacted(spark, path)
+    if done:
+        copy = spark.read.parquet(done["copy"]).withColumn("batch_id", F.lit(done["through"]))
+        changes = changes.where(F.col("batch_id") > done["through"]).unionByName(copy.select(*changes.columns))
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
     return newest.select(*keys, "row.*")

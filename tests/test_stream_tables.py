@@ -6,7 +6,7 @@ from scanlens.streaming.sinks import compact, read_latest, write_batch_folder
 
 
 def test_compaction_keeps_the_newest_rows(spark, tmp_path):
-    """One row a key after each compaction; a copy left unfinished by a stop is ignored and replaced."""
+    """One row a key after each compaction; a copy left unfinished by a stop is ignored."""
     path = str(tmp_path / "table")
 
     def write(batch_id, rows):
@@ -15,14 +15,19 @@ def test_compaction_keeps_the_newest_rows(spark, tmp_path):
     def latest():
         return sorted(map(tuple, read_latest(spark, path, ["k"]).collect()))
 
+    def copy(through):
+        done = spark.read.parquet(f"{path}_compact_done").where(f"through = {through}").collect()
+        assert len(done) == 1
+        return sorted(map(tuple, spark.read.parquet(done[0]["copy"]).collect()))
+
     write(0, [("a", 1), ("b", 1)])
     write(1, [("a", 2)])
-    spark.createDataFrame([("a", -1)], "k string, v long").write.parquet(f"{path}_compact/through=1")
+    spark.createDataFrame([("a", -1)], "k string, v long").write.parquet(f"{path}_compact/unfinished")
     assert latest() == [("a", 2), ("b", 1)]
     for _ in range(2):
         compact(spark, path, ["k"])
-        assert latest() == sorted(map(tuple, spark.read.parquet(f"{path}_compact/through=1").collect())) == [("a", 2), ("b", 1)]
+        assert latest() == copy(1) == [("a", 2), ("b", 1)]
     write(2, [("b", None), ("c", 5)])
     assert latest() == [("a", 2), ("b", None), ("c", 5)]
     compact(spark, path, ["k"])
-    assert latest() == [("a", 2), ("b", None), ("c", 5)] and spark.read.parquet(f"{path}_compact/through=2").count() == 3
+    assert latest() == [("a", 2), ("b", None), ("c", 5)] and len(copy(2)) == 3
