@@ -1,58 +1,107 @@
 """Hosts that expose nearly the same ranges of ports.
 
-The hosts' sets of port buckets are compared by an exact set-similarity join. Equal
-sets are compared once, whatever the number of hosts that share them.
+Equal sets of port buckets are compared once, whatever the number of hosts that share
+them. The distinct sets are ordered by size and cut into blocks, and each task compares
+two blocks by one matrix product. Blocks whose sizes lie too far apart never meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.operators.graphs import components
-from scanlens.session import materialize
+from scanlens.session import materialize, share_package
 
 LEAST_SHARED = (4, 5)
+BLOCK = 4096
+STRIP = 512
+COLUMNS = 2048
 
 
 def bucket_sets(ports: DataFrame, bucket_size: int = 100) -> DataFrame:
-    """Per host of ``ports`` (host_ip, port), its distinct port buckets from the rarest to the most common.
-
-    Bucket frequencies are one row a bucket, so they are small enough to broadcast.
-    """
-    pairs = materialize(ports.where("port IS NOT NULL").select(
-        "host_ip", F.floor(F.col("port") / bucket_size).cast("int").alias("bucket")).distinct())
-    frequency = pairs.groupBy("bucket").agg(F.count("*").alias("hosts"))
-    return (pairs.join(F.broadcast(frequency), "bucket").groupBy("host_ip")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("hosts", "bucket"))), lambda b: b["bucket"]).alias("buckets")))
+    """Per host of ``ports`` (host_ip, port), its distinct port buckets in ascending order."""
+    pairs = ports.where("port IS NOT NULL").select("host_ip", F.floor(F.col("port") / bucket_size).cast("int").alias("bucket")).distinct()
+    return pairs.groupBy("host_ip").agg(F.array_sort(F.collect_list("bucket")).alias("buckets"))
 
 
-def _alike(shared: Column, one: Column, other: Column) -> Column:
-    """Whether ``shared`` members are at least the wanted share of all members of two sets of the given sizes."""
-    part, whole = LEAST_SHARED
-    return shared * (part + whole) >= (one + other) * part
+def smallest_linked(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each node 0 to ``count`` - 1, the smallest node that the links (a, b) lead to."""
+    root = np.arange(count)
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
 
 
-def alike_sets(sets: DataFrame) -> DataFrame:
-    """Links (a, b, a_hosts, b_hosts), a < b, between alike rows of ``sets`` (id, hosts, buckets).
+def shared_members(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Number of common members of every set of ``one`` with every set of ``other``.
 
-    ``buckets`` must be distinct and in the same order of rarity in every set. Two alike
-    sets share one of their first few buckets, so only sets that do are compared,
-    and each pair just once: at the first bucket it shares.
+    Members are taken in parts, so the width of the matrices has a limit.
     """
+    members, place = np.unique(np.concatenate([*one, *other]), return_inverse=True)
+    row = np.repeat(np.arange(len(one) + len(other)), [len(s) for s in (*one, *other)])
+    shared = np.zeros((len(one), len(other)), np.float32)
+    for start in range(0, len(members), COLUMNS):
+        inside = (place >= start) & (place < start + COLUMNS)
+        has = np.zeros((len(one) + len(other), min(COLUMNS, len(members) - start)), np.float32)
+        has[row[inside], place[inside] - start] = 1
+        shared += has[:len(one)] @ has[len(one):].T
+    return shared
+
+
+def compare_blocks(sets: pd.DataFrame) -> pd.DataFrame:
+    """Compare the sets (id, hosts, buckets, block) of two blocks, or of one block with itself.
+
+    Rows (id, root, others): ``others`` counts the hosts of the sets alike to the set,
+    and the pairs (id, root) connect what the links connect. However many sets are alike, each has one row.
+    """
+    part, whole = LEAST_SHARED
+    sets = sets.sort_values(["block", "id"], ignore_index=True)
+    buckets, hosts = list(sets["buckets"]), sets["hosts"].to_numpy(float)
+    size = np.array([len(b) for b in buckets])
+    first = int((sets["block"] == sets["block"].iloc[0]).sum())
+    same = first == len(sets)
+    right = 0 if same else first
+    others, root = np.zeros(len(sets)), np.arange(len(sets))
+    for start in range(0, first, STRIP):
+        rows = np.arange(start, min(start + STRIP, first))
+        shared = shared_members(buckets[start:rows[-1] + 1], buckets[right:])
+        alike = shared * (part + whole) >= (size[rows, None] + size[None, right:]) * part
+        if same:
+            alike[np.arange(len(rows)), rows] = False
+        others[rows] += alike @ hosts[right:]
+        if not same:
+            others[right:] += hosts[rows] @ alike
+        a, b = np.nonzero(alike)
+        known = np.flatnonzero(root != np.arange(len(sets)))
+        root = smallest_linked(np.concatenate([a + start, known]), np.concatenate([b + right, root[known]]), len(sets))
+    found = others > 0
+    return pd.DataFrame({"id": sets["id"][found], "root": sets["id"].to_numpy()[root[found]], "others": others[found].astype(np.int64)})
+
+
+def alike_sets(sets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Rows (id, root, others) of all alike ``sets`` (id, hosts, buckets), some for each set; see ``compare_blocks``."""
+    share_package(sets.sparkSession)
     part, whole = LEAST_SHARED
     size = F.size("buckets")
-    first = size - F.ceil(size * part / whole).cast("int") + 1
-    keyed = sets.select("id", "hosts", "buckets", F.explode(F.slice("buckets", F.lit(1), first)).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    shared = F.array_intersect("a.buckets", "b.buckets")
-    near = _alike(F.least(F.size("a.buckets"), F.size("b.buckets")), F.size("a.buckets"), F.size("b.buckets"))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & near
-                   & (F.get(shared, F.lit(0)) == F.col("a.key")) & _alike(F.size(shared), F.size("a.buckets"), F.size("b.buckets")))
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.hosts").alias("a_hosts"), F.col("b.hosts").alias("b_hosts"))
+    blocks = materialize(sets.repartitionByRange(-(-sets.count() // block) or 1, size, "id").withColumn("block", F.spark_partition_id()))
+    sizes = blocks.groupBy("block").agg(F.min(size).alias("least"), F.max(size).alias("most"))
+    near = (F.col("a.block") <= F.col("b.block")) & (F.col("a.most") * whole >= F.col("b.least") * part)
+    pairs = sizes.alias("a").join(sizes.alias("b"), near).select(F.col("a.block").alias("one"), F.col("b.block").alias("other"))
+    members = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
+    return blocks.join(F.broadcast(members), "block").groupBy("one", "other").applyInPandas(
+        lambda group: compare_blocks(group), "id string, root string, others long")
 
 
-def host_groups(ports: DataFrame, bucket_size: int = 100) -> DataFrame:
+def host_groups(ports: DataFrame, bucket_size: int = 100, block: int = BLOCK) -> DataFrame:
     """Group the hosts of ``ports`` (host_ip, port) that are alike directly or through other hosts.
 
     One row per host with a port: ``group_id`` is the smallest host of its group,
@@ -61,10 +110,9 @@ def host_groups(ports: DataFrame, bucket_size: int = 100) -> DataFrame:
     """
     hosts = materialize(bucket_sets(ports, bucket_size))
     sets = materialize(hosts.groupBy("buckets").agg(F.min("host_ip").alias("id"), F.count("*").alias("hosts")))
-    links = materialize(alike_sets(sets))
-    ends = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b_hosts").alias("n")), F.struct(F.col("b").alias("id"), F.col("a_hosts").alias("n"))))
-    alike = links.select(ends.alias("end")).groupBy("end.id").agg(F.sum("end.n").alias("others"))
-    roots = components(links.select("a", "b")).withColumnRenamed("node", "id")
+    links = materialize(alike_sets(sets, block))
+    alike = links.groupBy("id").agg(F.sum("others").alias("others"))
+    roots = components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     grouped = materialize(sets.join(alike, "id", "left").join(roots, "id", "left").select(
         "buckets", "hosts", F.coalesce("root", "id").alias("group_id"), (F.coalesce("others", F.lit(0)) + F.col("hosts") - 1).alias("alike_hosts")))
     sizes = grouped.groupBy("group_id").agg(F.sum("hosts").alias("group_size"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from scanlens.operators.port_groups import host_groups
+import numpy as np
+import pandas as pd
+
+from scanlens.operators.port_groups import compare_blocks, host_groups
 
 
 def brute_force(sets: dict[str, set[int]]) -> dict[str, tuple[str, int, int]]:
@@ -41,3 +44,17 @@ def test_random_sets_equal_brute_force(spark):
         sets[f"near{i}"] = (base - set(pick.sample(sorted(base), pick.randint(0, 3)))) | set(pick.sample(range(656), pick.randint(0, 4)))
         sets[f"own{i}"] = set(pick.sample(range(656), pick.randint(1, 12)))
     assert groups(spark, [(host, b) for host, own in sets.items() for b in own], bucket_size=1) == brute_force(sets)
+
+
+def test_blocks_of_sets_equal_brute_force(spark):
+    """Sets are compared in many small blocks; the fleets overlap and form chains (made up for the test)."""
+    pick = random.Random(11)
+    sets = {f"h{i}": set(range(i % 60, i % 60 + pick.randint(8, 30))) - {pick.randint(0, 90)} for i in range(400)}
+    assert groups(spark, [(host, b) for host, own in sets.items() for b in own], bucket_size=1, block=32) == brute_force(sets)
+
+
+def test_many_alike_sets_give_one_row_each():
+    """The links of a fleet grow with the square of its size, the rows that leave a task do not."""
+    sets = pd.DataFrame({"id": [f"h{i:04}" for i in range(1200)], "hosts": 2, "block": 0, "buckets": [np.array([*range(50), 50 + i]) for i in range(1200)]})
+    found = compare_blocks(sets)
+    assert len(found) == 1200 and set(found["root"]) == {"h0000"} and set(found["others"]) == {2 * 1199}
