@@ -4,6 +4,7 @@ predicts the same after loading."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -134,3 +135,13 @@ def test_odd_service_names(spark):
     pairs = labelled_pairs(obs, maps)
     assert {r["port"]: r["label"] for r in pairs.collect()} == {1: 0, 2: 1, 3: 2, 4: 1, 5: 0}
     assert {tuple(r) for r in guess_services(None, pairs.where("label = 0"), maps).collect()} == {("1.1.1.1", 1, None, None), ("1.1.1.1", 5, None, None)}
+
+
+def test_growth_stores_nothing_for_each_row(spark, table):
+    """With many classes, stored probabilities would take many times the room of the rows, anew in every round."""
+    def stored() -> int:
+        return sum(len(files) for _, _, files in os.walk(spark.conf.get("spark.checkpoint.dir")))
+
+    before = stored()
+    model = M.fit_service_model(table.where("split = 'train'"), table.where("split = 'validation'"), num_trees=20, max_depth=3)
+    assert len(model.curve) == len(model.forests) and stored() == before
