@@ -145,3 +145,13 @@ def test_growth_stores_nothing_for_each_row(spark, table):
     before = stored()
     model = M.fit_service_model(table.where("split = 'train'"), table.where("split = 'validation'"), num_trees=20, max_depth=3)
     assert len(model.curve) == len(model.forests) and stored() == before
+
+
+def test_measures_need_no_stored_probabilities(table):
+    model = M.fit_service_model(table, num_trees=2, max_depth=3)
+    whole = M.predict_services(model, table).withColumn("model_id", F.lit("model"))
+    short = models.judged(model, table)
+    assert "probabilities" not in short.columns
+    assert EV.classification_metrics(short).first() == pytest.approx(EV.classification_metrics(whole).first())
+    assert {r["k"]: r["recall_at_k"] for r in EV.ranking_metrics_at_k(short).collect()} == pytest.approx(
+        {r["k"]: r["recall_at_k"] for r in EV.ranking_metrics_at_k(whole).collect()})
