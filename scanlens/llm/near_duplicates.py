@@ -82,7 +82,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = materialize(rows.mapInPandas(signatures, "id long, n long, digest binary, bands array<long>"))
     postings = (sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"))
                 .select("id", F.explode("bands").alias("key")))
-    stars = (with_group_stats(postings, ["key"], "id", pivot=("min", F.col("id"))).where("id <> pivot")
+    # Most keys belong to one set alone: the second condition drops them before the groups' results are sent back.
+    stars = (with_group_stats(postings, ["key"], "id", pivot=("min", F.col("id")), last=("max", F.col("id")))
+             .where("id <> pivot").where("last > pivot")
              .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
     stars = materialize(stars)
     involved = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -157,7 +159,8 @@ def _with_missed_links(compared: DataFrame, sets: DataFrame, linked: DataFrame,
                  .agg(F.min_by(F.struct("id", "root"), draw).alias("m")).select("pivot", "m.*"))
         found = materialize(links(outside, drawn))
         joined = linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found.select("a", "b"))
-        if found.select("of").distinct().count() * DRAWN <= outside.select("id").distinct().count():
+        linking, apart = (part.agg(F.approx_count_distinct(c)).first()[0] for part, c in ((found, "of"), (outside, "id")))
+        if linking * DRAWN <= apart:
             return components(joined.unionByName(links(outside, around_others).select("a", "b")))
         linked, step = components(joined), step + 1
 

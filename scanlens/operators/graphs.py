@@ -31,28 +31,28 @@ def with_group_stats(rows: DataFrame, keys: list[str], spread_by: str, **stats:
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected ``links`` (a, b): rows (node, root), root the smallest node.
 
-    Alternates two steps until the links no longer change: every node's larger
-    neighbours are attached to its smallest neighbour, then its smaller ones are.
-    Both keep the components and flatten them to stars in a logarithmic number of
-    rounds. Links stay distributed and are checkpointed each round; the driver
-    only sees their count and a checksum. Nodes without links do not appear.
+    Alternates two steps until the links are stars: every node's larger neighbours
+    are attached to its smallest neighbour, then its smaller ones are. Both keep the
+    components and flatten them to stars in a logarithmic number of rounds. Links stay
+    distributed and are checkpointed each round; the driver only learns whether they
+    are stars. Nodes without links do not appear.
     """
     edges = materialize(links.where("a <> b")
                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = _fingerprint(edges)
-    while state[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    while not _are_stars(edges):
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         low = with_group_stats(both, ["a"], "b", low=("min", F.col("b")))
         edges = (low.where("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
         low = with_group_stats(edges, ["a"], "b", low=("min", F.col("b")))
         edges = materialize(low.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                          F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
                                        .alias("e")).select("e.*").where("a <> b").distinct())
-        before, state = state, _fingerprint(edges)
-        if state == before:
-            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node of the distinct ``edges`` (a > b) has one smaller neighbour or none, which itself has none."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("lower"), F.lit(0).alias("upper")),
+                                         F.struct(F.col("b").alias("node"), F.lit(0).alias("lower"), F.lit(1).alias("upper")))))
+    nodes = ends.groupBy("node").agg(F.sum("lower").alias("lower"), F.max("upper").alias("upper"))
+    return not nodes.agg(F.count_if(F.expr("lower > 1 or (lower = 1 and upper = 1)"))).first()[0]
