@@ -35,6 +35,19 @@ def test_without_records_or_held_out_records():
     assert len(fit_trees(rows, labels, none, none[:, :, 0], Settings(rounds=7))[0].leaves) == 7
 
 
+def test_trees_sum_only_the_records_they_have_to(monkeypatch):
+    """A rare kind of record is split off first; later levels sum the smaller part of each leaf, or nothing if no question helps."""
+    pick = np.random.default_rng(5)
+    rare = pick.random(2000) < 0.05
+    rows, labels = np.stack([rare, pick.random(2000)], axis=1)[None].astype(float), rare[None].astype(int)
+    summed, real = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, weights=None, minlength=0: summed.append(len(x)) or real(x, weights, minlength))
+    settings = Settings(rounds=5)
+    model = fit_trees(rows, labels, rows, labels, settings)[0]
+    assert len(model.leaves) == 5 and model.gains[0] > 0
+    assert sum(summed) < settings.rounds * settings.depth * rows.size
+
+
 def test_bucket_models_of_real_records(spark, tmp_path):
     data_dir = f"{data_root()}/sf0.01"
     got = buckets.train_bucket_models(spark, data_dir, out_path=str(tmp_path / "out"))
