@@ -111,8 +111,12 @@ def superhosts(obs_window: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS) -> D
 
 
 def superhost_rows(obs_window: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS) -> DataFrame:
-    """All observations of superhosts (a semi join on host_ip)."""
-    return obs_window.join(superhosts(obs_window, min_ports), "host_ip", "left_semi")
+    """All observations of superhosts (a semi join on host_ip).
+
+    A task looks its rows up in a table of its superhosts. A sorting join would keep all
+    rows of a host in one task's memory, and one address can hold a large share of them.
+    """
+    return obs_window.join(superhosts(obs_window, min_ports).hint("shuffle_hash"), "host_ip", "left_semi")
 
 
 def superhost_diversity(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, q: float = 0.8, week: Week = SCAN_WEEK) -> DataFrame:

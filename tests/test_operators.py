@@ -278,3 +278,17 @@ def test_coactivation_at_another_bucket_size(spark):
     got = {(r["line_no"], r["bucket"]): r["coactivation"] for r in
            B.coactivation_features(rows, B.top_bucket_neighbours(cooc), 25).collect()}
     assert got == {(1, 0): 0.4, (1, 2): 0.4, (1, 4): 0.4, (2, 2): 0.2, (2, 4): 0.2, (3, 2621): 0.0}
+
+
+def test_superhost_rows_are_looked_up_without_sorting(spark):
+    """One made-up host holds most rows; sorting them for a join would take memory for all of them at once."""
+    rows = spark.range(400).selectExpr("if(id < 300, 'a', 'b') AS host_ip", "CAST(if(id < 300, id % 60, id % 20) AS int) AS port")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = P.superhost_rows(rows)
+        assert {(r["host_ip"], r["count"]) for r in found.groupBy("host_ip").count().collect()} == {("a", 300)}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
