@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -292,3 +294,16 @@ def test_superhost_rows_are_looked_up_without_sorting(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_bucket_sets_are_read_in_parts_of_a_limited_size(spark):
+    sets = [[], [0, 2], [1], [], [0, 1, 2]] * 3
+    parts = list(B.active_chunks(pa.array(sets, pa.list_(pa.int32())).slice(1), 3, rows=4))
+    assert [len(active) for _, _, active in parts] == [4, 4, 4, 2]
+    assert [np.flatnonzero(row).tolist() for _, _, active in parts for row in active] == sets[1:]
+    assert [(own.tolist(), record.tolist()) for own, record, _ in parts][0] == ([0, 2, 1, 0, 1, 2], [0, 0, 1, 3, 3, 3])
+    many = [(f"f{i}", i, sets[i % len(sets)]) for i in range(2 * B.CHUNK_ROWS + 5)]
+    feats = spark.createDataFrame(many, "file_name string, line_no int, buckets array<int>").coalesce(1)
+    got = B.coactivation_features(feats, B.top_bucket_neighbours(B.bucket_cooccurrence(feats)))
+    assert {(r["line_no"], r["bucket"]): r["coactivation"] for r in got.collect()} == {
+        (i, b): (len(own) - 1) / 5 for _, i, own in many for b in own}
