@@ -147,6 +147,14 @@ def test_growth_stores_nothing_for_each_row(spark, table):
     assert len(model.curve) == len(model.forests) and stored() == before
 
 
+def test_each_round_scores_held_out_rows_with_its_new_trees_only(table, monkeypatch):
+    train, held = (table.where(F.col("split") == name) for name in ("train", "validation"))
+    scored, real = [], M._probabilities
+    monkeypatch.setattr(M, "_probabilities", lambda forest, *rest: scored.append(forest.uid) or real(forest, *rest))
+    model = M.fit_service_model(train, held, num_trees=30, max_depth=3, patience=3)
+    assert len(scored) == len(set(scored)) == 3
+
+
 def test_measures_need_no_stored_probabilities(table):
     model = M.fit_service_model(table, num_trees=2, max_depth=3)
     whole = M.predict_services(model, table).withColumn("model_id", F.lit("model"))
