superhost_week_trend: count ports where they enter or leave the windows

Symptom: Following the superhosts over seven-day windows spilled to disk, because every observation was copied into each window it lies in before ports and services were counted.
Evidence: On 31 million observations (0.56 GB) the counting stage held up to 923 MB in a task and spilled 2,398 MB, 4.3 GB for each GB of input.
Fix: A host's ports and services are counted only where they enter or leave the windows, and the counts are summed up from window to window; only superhosts get a row for each window.
Effect: at 1 GB of input CPU 1473 -> 640 s, shuffle 5.07 -> 2.68 GB, spill 2.82 -> 0.00 GB, read 0.19 -> 0.34 GB, longest task 89 -> 17 s, peak JVM execution memory of a task 1208 -> 671 MB; at 6 GB of input CPU 9313 -> 2470 s, shuffle 40.01 -> 17.41 GB, spill 25.37 -> 0.00 GB, read 1.15 -> 2.02 GB, longest task 95 -> 13 s, peak JVM execution memory of a task 2147 -> 671 MB; with hot keys, at 1 GB of input CPU 1304 -> 575 s, shuffle 4.56 -> 2.44 GB, spill 2.46 -> 0.00 GB, read 0.19 -> 0.32 GB, longest task 75 -> 15 s, peak JVM execution memory of a task 1145 -> 671 MB.

@@ -269,31 +269,59 @@ def superhost_network_summary(obs: DataFrame, min_ports: int = SUPERHOST_MIN_POR
                            safe_ratio(F.col("observations"), total).alias("observation_share"))
 
 
+def window_changes(obs: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """From which ``window_start`` on the windows of ``days`` scan days hold a value of ``keys`` (``change`` 1) or no longer do (-1).
+
+    A value that is seen again within ``days`` days stays in all windows between, so regular
+    sightings give two rows, however many days and windows there are.
+    """
+    day, by_value = F.col("scan_date"), Window.partitionBy(*keys).orderBy("scan_date")
+    seen = obs.select(*keys, "scan_date").distinct().select(
+        *keys, "scan_date", F.lag(day).over(by_value).alias("before"), F.lead(day).over(by_value).alias("after"))
+    enters = F.col("before").isNull() | (F.date_diff(day, "before") > days)
+    leaves = F.col("after").isNull() | (F.date_diff("after", day) > days)
+    return seen.select(*keys, F.inline(F.array(
+        F.struct(F.when(enters, F.date_sub(day, days - 1)).alias("window_start"), F.lit(1).alias("change")),
+        F.struct(F.when(leaves, F.date_add(day, 1)).alias("window_start"), F.lit(-1).alias("change")),
+    ))).where(F.col("window_start").isNotNull())
+
+
 def superhost_week_trend(obs: DataFrame, min_ports: int = SUPERHOST_MIN_PORTS, q: float = 0.8, days: int = 7) -> DataFrame:
     """Superhosts in every window of ``days`` scan days: how many, who joined or left, and the diversity threshold.
 
-    Windows start on each scan day that leaves room for a whole one. Distinct
-    (host, port) and (host, service) pairs of a day are taken first and then belong
-    to up to ``days`` windows, so repeated rows are not multiplied.
+    Windows start on each scan day that leaves room for a whole one. A host's ports and
+    services are counted where they enter or leave the windows, and the counts summed up
+    from window to window, so no observation is repeated for each window it lies in.
     """
-    last = obs.select(F.max("scan_date")).scalar()
-    starts = obs.select(F.col("scan_date").alias("window_start")).distinct().where(F.date_add("window_start", days - 1) <= last)
-    daily = obs.select("host_ip", "port", "service", "scan_date").distinct().select(
-        "host_ip", "port", "service", F.explode(F.expr(f"sequence(date_sub(scan_date, {days - 1}), scan_date)")).alias("window_start"))
-    hosts = materialize(host_profile(daily.join(starts, "window_start", "left_semi"), ("window_start", "host_ip")))
-    supers = hosts.where(F.col("open_port_count") >= min_ports)
+    order, by_host = Window.orderBy("window_start"), Window.partitionBy("host_ip").orderBy("window_start")
+    scan_days = materialize(obs.select(F.col("scan_date").alias("window_start")).distinct())
+    last_start = F.date_sub(scan_days.select(F.max("window_start")).scalar(), days - 1)
+    starts = scan_days.where(F.col("window_start") <= last_start).select(
+        "window_start", F.date_add("window_start", days - 1).alias("window_end"), F.lag("window_start").over(order).alias("previous"))
+    changes = window_changes(obs.where(F.col("port").isNotNull()), ["host_ip", "port"], days).unionByName(
+        window_changes(obs.where(F.col("service").isNotNull()), ["host_ip", "service"], days), allowMissingColumns=True)
+    changed = host_profile(changes.where(F.col("window_start") <= last_start), ("host_ip", "window_start", "change"))
+    # Both changes of one window_start get the same sums; the later one has the days up to the next change.
+    held = changed.select(
+        "host_ip", "window_start", F.coalesce(F.lead("window_start").over(by_host), F.date_add(last_start, 1)).alias("until"),
+        F.sum(F.col("change") * F.col("open_port_count")).over(by_host).alias("open_port_count"),
+        F.sum(F.col("change") * F.col("service_diversity")).over(by_host).alias("service_diversity"))
+    supers = materialize(
+        held.where((F.col("open_port_count") >= min_ports) & (F.col("until") > F.col("window_start")))
+        .select("host_ip", safe_ratio(F.col("service_diversity"), F.col("open_port_count")).alias("service_to_port_ratio"),
+                F.explode(F.sequence("window_start", F.date_sub("until", 1))).alias("window_start"))
+        .join(starts.select("window_start", "previous"), "window_start"))
     limits = supers.groupBy("window_start").agg(F.percentile("service_to_port_ratio", q).alias("ratio_threshold"))
     flagged = supers.join(limits, "window_start").groupBy("window_start", "ratio_threshold").agg(
         F.count("*").alias("superhosts"), F.count_if(F.col("service_to_port_ratio") > F.col("ratio_threshold")).alias("high"))
-    order = Window.orderBy("window_start")
-    windows = hosts.groupBy("window_start").agg(F.count("*").alias("hosts")).withColumn("previous", F.lag("window_start").over(order))
+    moved = window_changes(obs, ["host_ip"], days).groupBy("window_start").agg(F.sum("change").alias("moved"))
+    windows = starts.join(moved, "window_start", "full").withColumn("hosts", F.sum("moved").over(order)).where(F.col("window_end").isNotNull())
     earlier = supers.select("host_ip", F.col("window_start").alias("previous"))
-    stayed = (supers.select("host_ip", "window_start").join(windows.select("window_start", "previous"), "window_start")
-              .join(earlier, ["host_ip", "previous"]).groupBy("window_start").agg(F.count("*").alias("stayed")))
+    stayed = supers.join(earlier, ["host_ip", "previous"]).groupBy("window_start").agg(F.count("*").alias("stayed"))
     counted = windows.join(flagged, "window_start", "left").join(stayed, "window_start", "left").fillna(0, ["superhosts", "high", "stayed"])
     changed = F.col("previous").isNotNull()
     return counted.select(
-        "window_start", F.date_add("window_start", days - 1).alias("window_end"), "hosts", "superhosts",
+        "window_start", "window_end", "hosts", "superhosts",
         F.when(changed, F.col("superhosts") - F.col("stayed")).alias("joined"),
         F.when(changed, F.lag("superhosts").over(order) - F.col("stayed")).alias("left_hosts"),
         "ratio_threshold", F.col("high").alias("high_diversity_hosts"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -307,3 +309,36 @@ def test_bucket_sets_are_read_in_parts_of_a_limited_size(spark):
     got = B.coactivation_features(feats, B.top_bucket_neighbours(B.bucket_cooccurrence(feats)))
     assert {(r["line_no"], r["bucket"]): r["coactivation"] for r in got.collect()} == {
         (i, b): (len(own) - 1) / 5 for _, i, own in many for b in own}
+
+
+def test_regular_sightings_enter_and_leave_the_windows_once(spark):
+    days = [date(2025, 3, 1) + timedelta(d) for d in (*range(20), 27, 60)]
+    obs = spark.createDataFrame([("10.0.0.1", 80, d) for d in days * 2], "host_ip string, port int, scan_date date")
+    got = sorted((r["window_start"], r["change"]) for r in P.window_changes(obs, ["host_ip", "port"], 7).collect())
+    # Twenty days in a row, then a gap of eight days, which one window fits into, and a long one.
+    assert got == [(date(2025, 2, 23), 1), (date(2025, 3, 21), -1), (date(2025, 3, 22), 1), (date(2025, 3, 29), -1),
+                   (date(2025, 4, 24), 1), (date(2025, 5, 1), -1)]
+
+
+def test_week_trend_on_gaps_repeats_and_missing_values(spark):
+    draw = random.Random(5)
+    days = [date(2025, 3, 1) + timedelta(d) for d in (0, 1, 2, 3, 5, 9, 10, 11, 18, 19, 20, 21, 30, 31, 32, 40)]
+    rows = [(draw.choice(["a", "b", "c", "d", "e"]), draw.choice([None, *range(9)]), draw.choice([None, "HTTP", "SSH", "UNKNOWN", "DNS"]),
+             draw.choice([*days, None])) for _ in range(260)]
+    rows += [*rows[:40], ("f", None, None, days[4]), ("g", 1, None, days[0]), ("g", 2, None, days[-1])]
+    obs = spark.createDataFrame(rows, "host_ip string, port int, service string, scan_date date")
+    want, before = [], None
+    for start in days[:-1]:
+        end = start + timedelta(6)
+        if end > days[-1]:
+            continue
+        held = [r for r in rows if r[3] and start <= r[3] <= end]
+        ports = {h: {r[1] for r in held if r[0] == h} - {None} for h in {r[0] for r in held}}
+        ratios = {h: len({r[2] for r in held if r[0] == h} - {None}) / len(p) for h, p in ports.items() if len(p) >= 4}
+        limit = float(np.percentile([*ratios.values()], 80)) if ratios else None
+        want.append((start, end, len(ports), len(ratios), None if before is None else len(ratios.keys() - before),
+                     None if before is None else len(before - ratios.keys()), limit and pytest.approx(limit),
+                     sum(x > limit + 1e-12 for x in ratios.values())))
+        before = ratios.keys()
+    assert [tuple(r) for r in P.superhost_week_trend(obs, min_ports=4).orderBy("window_start").collect()] == want
+    assert {w[3] for w in want} > {0}
