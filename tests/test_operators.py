@@ -18,6 +18,7 @@ from scanlens.functions.trials import config_key, param, trial_score, trial_time
 from scanlens.operators import buckets as B
 from scanlens.operators import encoding as E
 from scanlens.operators import evaluation as EV
+from scanlens.operators import ports as PO
 from scanlens.operators import profiles as P
 from scanlens.operators import snapshots as S
 from scanlens.operators import splits as SP
@@ -342,3 +343,16 @@ def test_week_trend_on_gaps_repeats_and_missing_values(spark):
         before = ratios.keys()
     assert [tuple(r) for r in P.superhost_week_trend(obs, min_ports=4).orderBy("window_start").collect()] == want
     assert {w[3] for w in want} > {0}
+
+
+def test_service_ratios_parse_each_port_list_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(PO, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    names = [["SSH", None, "HTTP", "SSH", ""], ["SSH"], [None, None], [], None, ["http", "HTTP"]]
+    ports = ["22,80", "", "22", "22", "22", None]
+    lines = spark.createDataFrame([("f", i, p, n) for i, (p, n) in enumerate(zip(ports, names))],
+                                  "file_name string, line_no int, text string, service_names array<string>").repartition(2)
+    flat = lines.select("file_name", "line_no", "service_names", F.expr("filter(split(text, ','), p -> p <> '')").alias("ports"))
+    got = {(r["line_no"], r["service_name"]): r["ratio"] for r in PO.service_port_ratios(flat).collect()}
+    assert got == {(0, "SSH"): 1.0, (0, "HTTP"): 0.5, (0, ""): 0.5}
+    assert plans[0].count("split(") == 1
